@@ -35,7 +35,7 @@ def _escape_char(ch: Column, ascii_only: bool) -> Column:
         astral = cp - 0x10000
         pair = F.concat(
             _hex4(F.lit(0xD800) + F.shiftright(astral, 10)),
-            _hex4(F.lit(0xDC00) + F.bitwise_and(astral, F.lit(0x3FF))),
+            _hex4(F.lit(0xDC00) + astral.bitwiseAND(F.lit(0x3FF))),
         )
         expr = expr.when(cp > 0xFFFF, pair).when(cp > 126, _hex4(cp))
     return expr.otherwise(ch)
