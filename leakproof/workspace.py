@@ -10,16 +10,25 @@ of the whole plan.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; raise if none is set."""
+    """The shared checkpoint folder of the session.
+
+    The folder comes from the session (``spark.checkpoint.dir`` or a folder
+    set on the context).  Only a single-machine ``local`` session without one
+    gets a fresh folder of its own, since there every executor shares the
+    machine; a cluster session without a shared folder is an error.
+    """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root and spark.sparkContext.master.startswith("local"):
+            root = tempfile.mkdtemp(prefix="leakproof-ck-")
         if root:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()
