@@ -146,17 +146,12 @@ def _all(conds: list[Column]) -> Column:
 
 # --- parsing ------------------------------------------------------------------
 
-def _ends_match(line: Column) -> Column:
-    """The stripped line ends with the closing mark of the value it starts,
-    so trailing text after one JSON value is refused."""
-    s = F.regexp_replace(line, r"^[ \t\r\n]+|[ \t\r\n]+\z", "")
-    first, last = F.substring(s, 1, 1), F.substring(s, -1, 1)
-    return (
-        F.when(first == "{", last == "}")
-        .when(first == "[", last == "]")
-        .when(first == '"', last == '"')
-        .otherwise(s.rlike(r"^(-?[0-9][0-9.eE+-]*|true|false|null)\z"))
-    )
+def _single_value(text: str) -> Column:
+    """The SQL text ``text`` holds exactly one JSON value, possibly surrounded
+    by white space.  Wrapped in brackets it must parse as an array of length
+    one, which refuses trailing text after a first value."""
+    wrapped = f"concat('[', {text}, ']')"
+    return F.expr(f"try_parse_json({wrapped}) IS NOT NULL AND json_array_length({wrapped}) = 1")
 
 
 def parse_lines(log: DataFrame) -> DataFrame:
@@ -168,13 +163,13 @@ def parse_lines(log: DataFrame) -> DataFrame:
     """
     log.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     line = F.col("line")
-    parsed = F.when(_ends_match(line), F.expr("try_parse_json(line)"))
-    finite_fixed = F.expr(f"try_parse_json(regexp_replace(line, '{_BARE_NON_FINITE}', '0'))")
+    parsed = F.when(_single_value("line"), F.expr("try_parse_json(line)"))
+    finite_fixed = _single_value(f"regexp_replace(line, '{_BARE_NON_FINITE}', '0')")
     out = log.withColumn("v", parsed)
     rule = (
         F.when(line == "", F.lit("blank_line"))
-        .when(F.col("v").isNull() & _ends_match(line) & finite_fixed.isNotNull()
-              & line.rlike(_BARE_NON_FINITE), F.lit("non_finite"))
+        .when(F.col("v").isNull() & finite_fixed & line.rlike(_BARE_NON_FINITE),
+              F.lit("non_finite"))
         .when(F.col("v").isNull(), F.lit("invalid_json"))
         .when(~F.expr("schema_of_variant(v)").startswith("OBJECT"), F.lit("not_object"))
     )
@@ -227,7 +222,7 @@ def envelope_rules() -> list[tuple[str, Column]]:
         F.map_entries(package_texts), lambda e: good_text(e["key"]) & good_text(e["value"])),
         F.lit(True))
     text_bad = _any([
-        ~good_str_array(commands),
+        ~is_null_field("$.commands") & ~good_str_array(commands),
         ~is_null_field("$.decision") & ~good_text(rationale),
         runtime_present & is_object("$.runtime") & ~_all([good_text(s) for s in runtime_strings]),
         runtime_present & packages_ok & ~package_text_ok,
