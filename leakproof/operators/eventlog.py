@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leakproof.operators.ordering import previous_in_order
+from leakproof.workspace import materialize
 
 FULL_KEYS = sorted([
     "schema_version", "event_id", "timestamp_utc", "experiment_id", "operation", "status",
@@ -52,6 +53,12 @@ EXPERIMENT_ID = r"^[A-Za-z0-9][A-Za-z0-9._-]{2,127}\z"
 DOTTED_CLASS = r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)+\z"
 HEX64 = r"^[0-9a-f]{64}\z"
 _BARE_NON_FINITE = r"(?<![A-Za-z0-9_.])-?(NaN|Infinity)(?![A-Za-z0-9_])"
+# A JSON string literal (written with possessive loops, so long strings do not
+# exhaust the regex engine's stack), and a number literal whose exponent
+# overflows a double.
+_JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_OVERFLOW_NUMBER = (r"(?<![0-9A-Za-z_.])-?[0-9]+(\.[0-9]+)?[eE]\+?0*"
+                    r"([4-9][0-9]{2}|3[1-9][0-9]|309|[1-9][0-9]{3,})(?![0-9])")
 _INT_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 _NUMBER_TYPE = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(.*)\z"
 
@@ -285,7 +292,10 @@ def payload_rules() -> list[tuple[str, Column]]:
         for p in ["$.baseline_cv.metrics", "$.calibration.metrics_before",
                   "$.calibration.metrics_after"]
     ])
-    overflow = F.col("line").rlike(r"[0-9][eE]\+?0*([4-9][0-9]{2}|3[1-9][0-9]|309|[0-9]{4,})")
+    # A number literal too large for a double reads as infinite.  Strings are
+    # blanked first, so digits inside ids and hashes are never taken for one.
+    outside_strings = F.regexp_replace(F.col("line"), _JSON_STRING, '""')
+    overflow = outside_strings.rlike(_OVERFLOW_NUMBER)
     valid = status.isin(STATUSES) & op.isin(OPERATIONS)
     return [("payload", valid & payload), ("numbers", bool_number | overflow)]
 
@@ -560,8 +570,12 @@ def identity_drift_check(ev: DataFrame) -> DataFrame:
 # --- the whole audit ----------------------------------------------------------------------
 
 def audit(log: DataFrame) -> DataFrame:
-    """All violations of the experiment log: (log_id, seq, event_id, rule)."""
-    parsed = parse_lines(log.select("log_id", "seq", "line"))
+    """All violations of the experiment log: (log_id, seq, event_id, rule).
+
+    Every line is parsed once and the parsed lines are checkpointed, since
+    each of the nine checks reads them again.
+    """
+    parsed = materialize(parse_lines(log.select("log_id", "seq", "line")))
     ev = events(parsed)
     scan = scan_violations(parsed).withColumn("event_id", F.lit(None).cast("string"))
     parts = [

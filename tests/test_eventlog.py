@@ -253,3 +253,16 @@ def test_admission_all_or_nothing(spark):
     assert v["bad"] == (0, 4, False, 12)
     assert kept.where("log_id = 'bad'").count() == 0
     assert kept.where("log_id = 'ok'").count() == 4
+
+
+def test_numbers_rule_looks_at_numbers_only(spark):
+    hexy = "9e9" + "5" * 61          # a digest with digits around an 'e'
+    events = clean_experiment()
+    for e in events:
+        e["dataset"]["fingerprint_sha256"] = hexy
+    clean = dumps(events)
+    overflow = list(clean)
+    overflow[2] = overflow[2].replace('"metric_value":0.58', '"metric_value":1e400')
+    got = audit_logs(spark, {"hex": clean, "overflow": overflow})
+    assert got["hex"] == set()
+    assert (3, "numbers") in got["overflow"]
