@@ -6,8 +6,10 @@ the short escapes ``\\b \\f \\n \\r \\t``, other control characters as
 ``\\u00xx`` with lower-case hex, and, when ``ascii_only`` is set, every
 character outside printable ASCII as ``\\uxxxx`` (surrogate pairs above
 U+FFFF).  Spark's ``to_json`` differs (upper-case hex, no ASCII mode), so the
-text is assembled here.  Values made only of printable characters take a fast
-path of two regex replacements; only rare values are split into characters.
+text is assembled here.  Quotes and backslashes are escaped per value with two
+regex replacements; the whole array text is then split into characters only
+when it holds a character that still needs escaping, which is rare, and that
+character pass is one expression per array rather than one per value.
 """
 
 from __future__ import annotations
@@ -24,10 +26,12 @@ def _hex4(cp: Column) -> Column:
     return F.concat(F.lit("\\u"), F.lower(F.lpad(F.hex(cp), 4, "0")))
 
 
-def _escape_char(ch: Column, ascii_only: bool) -> Column:
+def _escape_char(ch: Column, ascii_only: bool, quotes: bool = True) -> Column:
     cp = F.ascii(ch)
     expr = None
     for code, text in _SHORT.items():
+        if not quotes and code in (34, 92):
+            continue
         cond = cp == code
         expr = F.when(cond, F.lit(text)) if expr is None else expr.when(cond, F.lit(text))
     expr = expr.when(cp < 32, _hex4(cp))
@@ -57,7 +61,34 @@ def json_string(c: Column, ascii_only: bool = False) -> Column:
     return F.when(c.isNull(), F.lit("null")).when(c.rlike(plain), fast).otherwise(slow)
 
 
+def _quoted(c: Column) -> Column:
+    """``"value"`` with only quotes and backslashes escaped, or ``null``."""
+    escaped = F.regexp_replace(F.regexp_replace(c, r"\\", r"\\\\"), '"', r'\\"')
+    return F.when(c.isNull(), F.lit("null")).otherwise(F.concat(F.lit('"'), escaped, F.lit('"')))
+
+
 def json_string_array(cols: Sequence[Column], ascii_only: bool = False) -> Column:
-    """Compact JSON array of string columns, nulls as ``null``."""
-    parts = [json_string(c, ascii_only) for c in cols]
-    return F.concat(F.lit("["), F.concat_ws(",", *parts), F.lit("]"))
+    """Compact JSON array of string columns, nulls as ``null``.
+
+    Spark's ``to_json`` already writes this text for every value except
+    those with control characters (it prints their hex digits in upper case)
+    and, in ASCII mode, non-ASCII characters (it keeps them).  Only arrays
+    holding one of those, which are rare, are assembled character by
+    character.
+    """
+    native = F.to_json(F.array(*[c.cast("string") for c in cols]))
+    needs_fix = native.rlike(r"\\u00[0-9A-F]{2}")
+    if ascii_only:
+        needs_fix = needs_fix | ~native.rlike(r"^[\x20-\x7e]*\z")
+    text = F.concat(F.lit("["), F.concat_ws(",", *[_quoted(c) for c in cols]), F.lit("]"))
+    return F.when(needs_fix, escape_rest(text, ascii_only)).otherwise(native)
+
+
+def escape_rest(text: Column, ascii_only: bool) -> Column:
+    """Escape control characters (and, with ``ascii_only``, every character
+    outside printable ASCII) of JSON text whose quotes and backslashes are
+    already escaped."""
+    plain = r"^[\x20-\x7e]*\z" if ascii_only else r"^[^\x00-\x1f]*\z"
+    slow = F.array_join(
+        F.transform(F.split(text, ""), lambda ch: _escape_char(ch, ascii_only, quotes=False)), "")
+    return F.when(text.rlike(plain), text).otherwise(slow)

@@ -191,7 +191,8 @@ def holdout_evaluation(spark: SparkSession, data_dir: str,
     """
     sessions, membership = P.load_sessions(spark, data_dir), P.load_membership(spark, data_dir)
     if verify:
-        checks = P.split_checks(sessions, membership, P.audit_report(sessions, membership))
+        report = P.audit_report(sessions, membership)
+        checks = P.split_checks(sessions, membership, report, current=report)
         checks.write.parquet(fresh_path(spark, "holdout_split_checks"))
         if checks.where(~F.col("ok")).count() > 0:
             return spark.createDataFrame([], _HOLDOUT_SCHEMA)

@@ -127,9 +127,11 @@ def audit_report(sessions: DataFrame, membership: DataFrame, spec: TableSpec = S
     """
     spark = sessions.sparkSession
     rows: list[tuple[str, str, str]] = []
-    n_rows = sessions.count()
+    # The missing-cell profile is one aggregate that also counts the rows.
+    missing = A.missing_profile(sessions, list(sessions.columns)).collect()
+    n_rows = missing[0]["n_rows"] if missing else 0
     rows += [("shape", "n_rows", str(n_rows)), ("shape", "n_columns", str(len(sessions.columns)))]
-    for r in A.missing_profile(sessions, list(sessions.columns)).collect():
+    for r in missing:
         rows.append(("missing", r["column_name"], str(r["n_missing"])))
     dup = A.duplicate_rows(sessions, list(spec.export_columns)).first()
     rows.append(("duplicates", "n_surplus", str(dup["n_surplus"])))
@@ -169,12 +171,17 @@ def dataset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_checks(sessions: DataFrame, membership: DataFrame, record: DataFrame,
-                 spec: TableSpec = SPEC) -> DataFrame:
-    """Compare the tables with a stored audit record: (check, expected, actual, ok)."""
+                 spec: TableSpec = SPEC, current: DataFrame | None = None) -> DataFrame:
+    """Compare the tables with a stored audit record: (check, expected, actual, ok).
+
+    ``current`` is the audit of the tables as they are now; it is computed
+    unless the caller already has it.
+    """
     spark = sessions.sparkSession
     rec = {(r["section"], r["name"]): r["value"] for r in record.collect()}
-    current = {(r["section"], r["name"]): r["value"]
-               for r in audit_report(sessions, membership, spec).collect()}
+    if current is None:
+        current = audit_report(sessions, membership, spec)
+    current = {(r["section"], r["name"]): r["value"] for r in current.collect()}
     n_cov = coverage_rows(sessions, membership, spec.key).count()
     grouped = S.grouped_sessions(sessions, spec)
     sides = attach_membership_frame(sessions, membership, spec.key)
@@ -207,10 +214,14 @@ def split_checks(sessions: DataFrame, membership: DataFrame, record: DataFrame,
         "check string, expected string, actual string, ok boolean")
 
 
-def frozen_split_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def frozen_split_check(spark: SparkSession, data_dir: str,
+                       record: DataFrame | None = None) -> DataFrame:
+    """Check the tables against a stored audit ``record`` (by default, the
+    audit of the same tables, computed once and used on both sides)."""
     sessions, membership = load_sessions(spark, data_dir), load_membership(spark, data_dir)
-    record = audit_report(sessions, membership)
-    return split_checks(sessions, membership, record)
+    current = audit_report(sessions, membership)
+    return split_checks(sessions, membership, record if record is not None else current,
+                        current=current)
 
 
 # --- splitting ---------------------------------------------------------------
