@@ -266,3 +266,27 @@ def test_numbers_rule_looks_at_numbers_only(spark):
     got = audit_logs(spark, {"hex": clean, "overflow": overflow})
     assert got["hex"] == set()
     assert (3, "numbers") in got["overflow"]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_admission_equals_two_audits(spark, request, folder):
+    """The one-audit verdict equals the definition: nothing at a candidate seq
+    and nothing the history alone does not report."""
+    from pyspark.sql import functions as F
+
+    from leakproof.plans.logs import load_log
+    log = load_log(spark, request.getfixturevalue(folder))
+    lo, hi = log.agg(F.min("seq"), F.max("seq")).first()
+    batch_start = int(lo + (hi - lo) * 0.7)
+    verdict, _ = admit_batches(log, batch_start)
+    got = {r["log_id"]: (r["accepted"], r["first_bad_seq"]) for r in verdict.collect()}
+    full = {(r["log_id"], r["seq"], r["rule"]) for r in EL.audit(log).collect()}
+    past = {(r["log_id"], r["seq"], r["rule"])
+            for r in EL.audit(log.where(F.col("seq") < batch_start)).collect()}
+    touched = {r["log_id"] for r in log.where(F.col("seq") >= batch_start).select("log_id")
+               .distinct().collect()}
+    want = {}
+    for log_id in touched:
+        bad = [s for (lg, s, rule) in full - past if lg == log_id]
+        want[log_id] = (not bad, max(min(bad), batch_start) if bad else None)
+    assert got == want
