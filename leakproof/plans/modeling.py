@@ -28,10 +28,15 @@ KEY = SPEC.key
 K = SPEC.folds
 
 
-def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed train rows with their fold, persisted; folds validated first."""
-    folds = P.fold_assignment(spark, data_dir)
-    checks = P.SP.fold_checks(folds, P.sessions_with_split(spark, data_dir), KEY, K)
+def training_rows(spark: SparkSession, data_dir: str,
+                  membership: DataFrame | None = None) -> DataFrame:
+    """Typed train rows with their fold, persisted; folds validated first.
+
+    ``membership`` defaults to the stored ``frozen_membership`` table.
+    """
+    folds = P.fold_assignment(spark, data_dir, membership=membership)
+    checks = P.SP.fold_checks(folds, P.sessions_with_split(spark, data_dir, membership=membership),
+                              KEY, K)
     require_empty(checks.where(~F.col("ok") & F.col("check").isin(
         "repeated", "out_of_range", "empty_fold", "one_class_fold", "crossing_group",
         "test_rows", "class_spread")), "fold validation")
@@ -134,9 +139,10 @@ MODELS = ("prior", "logistic_regression", "random_forest")
 
 
 def oof_score_table(spark: SparkSession, data_dir: str,
-                    forest: MD.ForestSettings = MD.ForestSettings()) -> DataFrame:
+                    forest: MD.ForestSettings = MD.ForestSettings(),
+                    membership: DataFrame | None = None) -> DataFrame:
     """One out-of-fold score per train row and model, written and re-read."""
-    train = training_rows(spark, data_dir)
+    train = training_rows(spark, data_dir, membership)
     prep = preprocessor(train)
     parts = [
         MD.prior_scores(train, KEY, K).withColumn("model", F.lit("prior")),
@@ -183,13 +189,15 @@ _HOLDOUT_SCHEMA = (
 
 def holdout_evaluation(spark: SparkSession, data_dir: str,
                        forest: MD.ForestSettings = MD.ForestSettings(),
-                       verify: bool = True) -> DataFrame:
+                       verify: bool = True, membership: DataFrame | None = None) -> DataFrame:
     """Verify the frozen split, fit once on train, score test once, by slice.
 
     If any frozen-split check fails the job stops: nothing is fitted and the
-    result is empty.
+    result is empty.  ``membership`` defaults to the stored table.
     """
-    sessions, membership = P.load_sessions(spark, data_dir), P.load_membership(spark, data_dir)
+    sessions = P.load_sessions(spark, data_dir)
+    if membership is None:
+        membership = P.load_membership(spark, data_dir)
     if verify:
         report = P.audit_report(sessions, membership)
         checks = P.split_checks(sessions, membership, report, current=report)

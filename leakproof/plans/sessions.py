@@ -29,11 +29,17 @@ def load_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "frozen_membership")
 
 
-def sessions_with_split(spark: SparkSession, data_dir: str, spec: TableSpec = SPEC) -> DataFrame:
-    """key, group_id, target_label and membership side of every session."""
+def sessions_with_split(spark: SparkSession, data_dir: str, spec: TableSpec = SPEC,
+                        membership: DataFrame | None = None) -> DataFrame:
+    """key, group_id, target_label and membership side of every session.
+
+    ``membership`` defaults to the stored ``frozen_membership`` table.
+    """
     sessions = load_sessions(spark, data_dir)
     grouped = S.grouped_sessions(sessions, spec)
-    sides = attach_membership_frame(sessions, load_membership(spark, data_dir), spec.key)
+    if membership is None:
+        membership = load_membership(spark, data_dir)
+    sides = attach_membership_frame(sessions, membership, spec.key)
     return grouped.join(sides, spec.key, "inner")
 
 
@@ -287,16 +293,18 @@ def audit_and_freeze_split(spark: SparkSession, data_dir: str, on_invalid: str =
 
 # --- folds -------------------------------------------------------------------
 
-def train_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_groups(spark: SparkSession, data_dir: str,
+                 membership: DataFrame | None = None) -> DataFrame:
     """Train sessions with a declared label: key, group_id, target_label."""
-    rows = sessions_with_split(spark, data_dir)
+    rows = sessions_with_split(spark, data_dir, membership=membership)
     return rows.where((F.col("split") == "train") & F.col("target_label").isNotNull()).select(
         SPEC.key, "group_id", "target_label")
 
 
-def fold_assignment(spark: SparkSession, data_dir: str, on_conflict: str = "drop") -> DataFrame:
+def fold_assignment(spark: SparkSession, data_dir: str, on_conflict: str = "drop",
+                    membership: DataFrame | None = None) -> DataFrame:
     """Persisted ``(key, fold)`` of the train sessions."""
-    rows = train_groups(spark, data_dir)
+    rows = train_groups(spark, data_dir, membership)
     return materialize(SP.stratified_group_kfold(rows, SPEC.key, SPEC.folds, SPEC.seed, on_conflict))
 
 
