@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from leakproof.functions.frames import count_if
 from leakproof.operators.cumulative import BUCKET, hash_prefix_bucket, running_sum
+from leakproof.workspace import materialize
 
 
 class SplitError(ValueError):
@@ -123,7 +124,8 @@ def stratified_group_holdout(rows: DataFrame, key: str, fraction: float, seed: i
                              on_conflict: str = "raise") -> DataFrame:
     """``(key, split)`` with test holding exactly round-half-even(fraction x rows)
     of each label, whole groups only, deterministic for a seed."""
-    groups = group_table(rows, key, seed, on_conflict)
+    # The group table feeds the histogram and the ranking: build it once.
+    groups = materialize(group_table(rows, key, seed, on_conflict))
     hist = size_histogram(groups)
     spark = rows.sparkSession
     quota_rows = []
@@ -199,7 +201,7 @@ def _place_equal_items(load: list[int], other: list[int], size: int, count: int)
 def stratified_group_kfold(rows: DataFrame, key: str, k: int, seed: int,
                            on_conflict: str = "raise") -> DataFrame:
     """``(key, fold)`` whose per-fold class counts equal greedy placement's."""
-    groups = group_table(rows, key, seed, on_conflict)
+    groups = materialize(group_table(rows, key, seed, on_conflict))
     ranges = fold_quotas(size_histogram(groups), k)
     spark = rows.sparkSession
     table = spark.createDataFrame(

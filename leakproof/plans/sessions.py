@@ -7,6 +7,8 @@ folder ``data_dir`` holds ``web_sessions`` and ``frozen_membership``.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -130,41 +132,53 @@ def audit_report(sessions: DataFrame, membership: DataFrame, spec: TableSpec = S
     """The combined audit as one long ``(section, name, value)`` table.
 
     Each part is a small aggregate; only those few numbers reach the driver.
+    The parts are independent jobs and are submitted together from driver
+    threads, so small parts do not wait for each other.
     """
     spark = sessions.sparkSession
+    grouped = S.grouped_sessions(sessions, spec)
+    sides = attach_membership_frame(sessions, membership, spec.key)
+    labelled = sessions.select(spec.key, S.label_class(spec).alias("label")).join(sides, spec.key)
+    jobs = {
+        # The missing-cell profile is one aggregate that also counts the rows.
+        "missing": lambda: A.missing_profile(sessions, list(sessions.columns)).collect(),
+        "dup": lambda: A.duplicate_rows(sessions, list(spec.export_columns)).first(),
+        "balance": lambda: A.class_balance(sessions, spec).collect(),
+        "groups": lambda: A.feature_groups(grouped, spec.key).agg(
+            F.count(F.lit(1)).alias("n_groups"),
+            F.sum(F.when(F.col("n_rows") > 1, 1).otherwise(0)).alias("n_multi_row_groups"),
+            F.sum(F.when((F.col("n_positive") > 0) & (F.col("n_negative") > 0), 1).otherwise(0))
+            .alias("n_mixed_groups"),
+        ).first(),
+        "split": lambda: A.split_class_counts(labelled).collect(),
+        "fingerprint": lambda: A.split_fingerprint(membership).collect(),
+    }
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        futures = {name: pool.submit(job) for name, job in jobs.items()}
+        got = {name: f.result() for name, f in futures.items()}
+
     rows: list[tuple[str, str, str]] = []
-    # The missing-cell profile is one aggregate that also counts the rows.
-    missing = A.missing_profile(sessions, list(sessions.columns)).collect()
+    missing = got["missing"]
     n_rows = missing[0]["n_rows"] if missing else 0
     rows += [("shape", "n_rows", str(n_rows)), ("shape", "n_columns", str(len(sessions.columns)))]
     for r in missing:
         rows.append(("missing", r["column_name"], str(r["n_missing"])))
-    dup = A.duplicate_rows(sessions, list(spec.export_columns)).first()
-    rows.append(("duplicates", "n_surplus", str(dup["n_surplus"])))
+    rows.append(("duplicates", "n_surplus", str(got["dup"]["n_surplus"])))
     positive_rate = 0.0
-    for r in A.class_balance(sessions, spec).collect():
+    for r in got["balance"]:
         name = "null" if r["value"] is None else r["value"]
         rows.append(("class", name, str(r["n_rows"])))
         if r["value"] == spec.positive:
             positive_rate = r["share"]
     rows.append(("class", "positive_rate", _rate_text(positive_rate)))
-    grouped = S.grouped_sessions(sessions, spec)
-    g = A.feature_groups(grouped, spec.key).agg(
-        F.count(F.lit(1)).alias("n_groups"),
-        F.sum(F.when(F.col("n_rows") > 1, 1).otherwise(0)).alias("n_multi_row_groups"),
-        F.sum(F.when((F.col("n_positive") > 0) & (F.col("n_negative") > 0), 1).otherwise(0))
-        .alias("n_mixed_groups"),
-    ).first()
+    g = got["groups"]
     for c in ("n_groups", "n_multi_row_groups", "n_mixed_groups"):
         rows.append(("groups", c, str(g[c] or 0)))
-    sides = attach_membership_frame(sessions, membership, spec.key)
-    labelled = sessions.select(spec.key, S.label_class(spec).alias("label")).join(sides, spec.key)
-    counts = {(r["split"], r["label"]): r["n_rows"]
-              for r in A.split_class_counts(labelled).collect()}
+    counts = {(r["split"], r["label"]): r["n_rows"] for r in got["split"]}
     for side in ("train", "test"):
         for lab in ("positive", "negative"):
             rows.append(("split", f"{side}_{lab}", str(counts.get((side, lab), 0))))
-    for r in A.split_fingerprint(membership).collect():
+    for r in got["fingerprint"]:
         rows.append(("fingerprint", r["split"], r["fingerprint"]))
     return spark.createDataFrame(rows, "section string, name string, value string")
 
@@ -278,7 +292,9 @@ def freeze_split(sessions: DataFrame, path: str, spec: TableSpec = SPEC,
     ident = S.row_identity(sessions, spec)
     membership = split.join(ident, spec.key).select(
         spec.key, "split", "row_sha256")
-    out = membership.select("split", F.col(spec.key).alias(MEMBER_KEY), "row_sha256")
+    # Checkpointed first: the ordered write samples its input for range
+    # boundaries and then reads it again.
+    out = materialize(membership.select("split", F.col(spec.key).alias(MEMBER_KEY), "row_sha256"))
     out.orderBy(F.col("split").desc(), MEMBER_KEY).write.mode("errorifexists").parquet(path)
     frozen = sessions.sparkSession.read.parquet(path)
     audit_report(sessions, frozen, spec).write.mode("errorifexists").json(path + "_audit")
