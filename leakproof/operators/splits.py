@@ -11,6 +11,7 @@ No group is ever collected, and no step runs in a single task.
 from __future__ import annotations
 
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -242,19 +243,32 @@ def fold_checks(assignment: DataFrame, sessions: DataFrame, key: str, k: int) ->
     every session; train sessions with a label are the ones that need a fold.
     """
     spark = assignment.sparkSession
+    # Both inputs feed every check: compute each once, then run the checks
+    # as concurrent jobs.
+    sessions = materialize(sessions.select(key, "split", "group_id", "target_label"))
+    assignment = materialize(assignment.select(key, "fold"))
     train = sessions.where((F.col("split") == "train") & F.col("target_label").isNotNull())
     per_key = assignment.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.min("fold").alias("fold"))
-    unassigned = train.join(per_key, key, "left_anti").count()
-    repeated = per_key.where(F.col("n") > 1).count()
-    out_of_range = assignment.where((F.col("fold") < 0) | (F.col("fold") >= k)).count()
     info = assignment.join(sessions, key, "left")
-    test_rows = info.where(F.coalesce(F.col("split"), F.lit("")) != "train").select(key) \
-        .distinct().count()
-    crossing = info.groupBy("group_id").agg(F.countDistinct("fold").alias("nf")) \
-        .where(F.col("nf") > 1).count()
     labelled = info.where(F.col("target_label").isNotNull()).select(
         "fold", F.col("target_label").alias("label"))
-    counts = fold_counts(labelled.where((F.col("fold") >= 0) & (F.col("fold") < k)), k).collect()
+    jobs = {
+        "unassigned": lambda: train.join(per_key, key, "left_anti").count(),
+        "repeated": lambda: per_key.where(F.col("n") > 1).count(),
+        "out_of_range": lambda: assignment.where(
+            (F.col("fold") < 0) | (F.col("fold") >= k)).count(),
+        "test_rows": lambda: info.where(F.coalesce(F.col("split"), F.lit("")) != "train")
+        .select(key).distinct().count(),
+        "crossing": lambda: info.groupBy("group_id").agg(F.countDistinct("fold").alias("nf"))
+        .where(F.col("nf") > 1).count(),
+        "counts": lambda: fold_counts(
+            labelled.where((F.col("fold") >= 0) & (F.col("fold") < k)), k).collect(),
+    }
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        futures = {name: pool.submit(job) for name, job in jobs.items()}
+        got = {name: f.result() for name, f in futures.items()}
+    unassigned, repeated, out_of_range = got["unassigned"], got["repeated"], got["out_of_range"]
+    test_rows, crossing, counts = got["test_rows"], got["crossing"], got["counts"]
     empty = sum(1 for r in counts if r["n_rows"] == 0)
     one_class = sum(1 for r in counts if r["n_positive"] == 0 or r["n_negative"] == 0)
     spread = max(
