@@ -19,6 +19,7 @@ import re
 import unicodedata
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -27,7 +28,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CACHE_WORDS = 500_000
+CACHE_WORDS = 1_000_000
 ROWS_AT_ONCE = 500
 NEVER = np.iinfo(np.int32).max
 # Unicode's white space, and the rule for cutting a text at it.
@@ -227,6 +228,12 @@ class Bpe:
         return " ".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
+@lru_cache(maxsize=1)
+def worker_bpe(definition: str) -> Bpe:
+    """This worker process's tokenizer; the words it knows outlive a task."""
+    return Bpe(definition)
+
+
 def read_definition(path: str) -> str:
     with open(path, encoding="utf-8") as file:
         return file.read()
@@ -242,7 +249,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = Bpe(definition.value)
+        bpe = worker_bpe(definition.value)
         for whole in batches:
             for start in range(0, whole.num_rows, ROWS_AT_ONCE):
                 batch = whole.slice(start, ROWS_AT_ONCE)

@@ -13,8 +13,9 @@ bands of similar size, with as many segments as the band needs.
 2. Documents that agree in a segment become candidates, and those that agree in
    too few of them are dropped.  Where many documents agree in a segment it is
    *common* and makes no pairs.  A sketch holds more segments than needed, so
-   only documents with many common segments can lose a partner that way; these
-   are tied to one representative per common segment instead.
+   only documents with many common segments can lose a partner that way.  They
+   are compared again by all their segments; those that are common throughout
+   are tied to one representative per common segment.
 3. Candidates that hang together form groups.  Within a group all documents are
    compared, block by block, by the Hamming distance of bit sketches and then by
    their whole sets.  Only links that join two parts are passed on.
@@ -35,7 +36,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leakproof.llm.components import connected_components
-from leakproof.llm.words import WordHashes, mix, shingle_set, utf8, word_hashes
+from leakproof.llm.words import mix, shingle_set, utf8, word_hashes, worker_hashes
 from leakproof.workspace import materialize
 
 SHINGLE = 5
@@ -44,6 +45,7 @@ PART_BYTES = 16 << 20
 BLOCK = 256
 SMALL_KEYS = 1_000_000
 BITS = 4_096
+NO_HASHES = np.empty(0, np.uint64)
 
 
 def most_different(n):
@@ -60,16 +62,17 @@ def spare(n):
     return n // 6
 
 
-def segments(shingles: np.ndarray) -> np.ndarray:
-    """The first segments of a document's sketch, in each band it takes part in.
+def segments(shingles: np.ndarray, whole: bool = False) -> list[np.ndarray]:
+    """The sketch's first segments, or all, in each band the document is in.
 
     Band ``k`` holds sets of ``2**k`` up to ``2**(k + 1)`` hashes, and smaller
-    ones that can still be similar to such a set.
+    ones that can still be similar to such a set.  A value's lowest bit is the
+    band's, so that a document's two bands can be told apart.
     """
     n = len(shingles)
     if n < 3:
-        return np.empty(0, np.uint64)
-    take = most_different(n) + spare(n) + 1
+        return []
+    take = n if whole else most_different(n) + spare(n) + 1
     band = n.bit_length() - 1
     out = []
     for k in (band, band + 1) if 4 * n >= 3 << (band + 1) else (band,):
@@ -77,8 +80,39 @@ def segments(shingles: np.ndarray) -> np.ndarray:
         place = shingles >> np.uint64(64 - max(k + 3, 20 if k < 6 else 0))
         starts = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
         own = np.bitwise_xor.reduceat(shingles, starts)[:take]
-        out.append(mix(own ^ mix(place[starts[:take]] + np.uint64(k << 40))))
-    return np.concatenate(out)
+        value = mix(own ^ mix(place[starts[:take]] + np.uint64(k << 40)))
+        out.append(value & ~np.uint64(1) | np.uint64(k & 1))
+    return out
+
+
+def deal_segments(found: dict[int, np.ndarray], parts: int) -> Iterator[tuple]:
+    """The segments of many documents as one row of bytes per part.
+
+    A row holds the part, the values, how many each document has, and the keys.
+    """
+    if not found:
+        return
+    values = np.concatenate(list(found.values()))
+    owner = np.repeat(np.arange(len(found)), [len(v) for v in found.values()])
+    part = ((values >> np.uint64(40)) % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    keys = np.fromiter(found, np.uint64, len(found)).tobytes()
+    ends = np.searchsorted(part[order], np.arange(parts + 1))
+    for p in range(parts):
+        own = order[ends[p]:ends[p + 1]]
+        if len(own):
+            counts = np.bincount(owner[own], minlength=len(found)).astype("<u4")
+            packed = (values[own] & np.uint64(0xFFFFFFFFFF)).view(np.uint8).reshape(-1, 8)[:, :5]
+            yield p, packed.tobytes(), counts.tobytes(), b"", keys
+
+
+SKETCH_SCHEMA = "part int, a binary, b binary, c binary, d binary"
+
+
+def sketch_batch(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array([r[k] for r in rows], pa.binary() if k else pa.int32()) for k in range(5)],
+        names=["part", "a", "b", "c", "d"])
 
 
 def sketch_documents(docs: DataFrame, parts: int) -> DataFrame:
@@ -90,7 +124,7 @@ def sketch_documents(docs: DataFrame, parts: int) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = WordHashes()
+        cache = worker_hashes()
         for batch in batches:
             sizes = np.zeros(batch.num_rows, np.int64)
             keys = np.zeros(batch.num_rows, np.uint64)
@@ -102,30 +136,14 @@ def sketch_documents(docs: DataFrame, parts: int) -> DataFrame:
                     folded = np.bitwise_xor.reduce(mix(shingles)) + np.uint64(len(shingles))
                     keys[row] = key = mix(folded[None])[0]
                     if int(key) not in found:
-                        found[int(key)] = segments(shingles)
+                        found[int(key)] = np.concatenate([NO_HASHES, *segments(shingles)])
             ids = batch.column(0)
             rows = [(-1, ids.fill_null(0).to_numpy().tobytes(),
                      ids.is_null().to_numpy(zero_copy_only=False).tobytes(),
                      sizes.tobytes(), keys.tobytes())]
-            if found:
-                values = np.concatenate(list(found.values()))
-                owner = np.repeat(np.arange(len(found)), [len(v) for v in found.values()])
-                part = ((values >> np.uint64(40)) % np.uint64(parts)).astype(np.int64)
-                order = np.argsort(part, kind="stable")
-                owners = np.fromiter(found, np.uint64, len(found)).tobytes()
-                ends = np.searchsorted(part[order], np.arange(parts + 1))
-                for p in range(parts):
-                    own = order[ends[p]:ends[p + 1]]
-                    if len(own):
-                        counts = np.bincount(owner[own], minlength=len(found)).astype("<u4")
-                        rows.append((p, (values[own] & np.uint64(0xFFFFFFFFFF)).view(np.uint8)
-                                     .reshape(-1, 8)[:, :5].tobytes(), counts.tobytes(), b"", owners))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32()] + [pa.binary()] * 4)],
-                names=["part", "a", "b", "c", "d"])
+            yield sketch_batch(rows + list(deal_segments(found, parts)))
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "part int, a binary, b binary, c binary, d binary")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, SKETCH_SCHEMA)
 
 
 def document_keys(sketches: DataFrame) -> DataFrame:
@@ -205,26 +223,59 @@ def match_segments(sketches: DataFrame, parts: int) -> DataFrame:
     return dealt.sortWithinPartitions("part").mapInArrow(run, "common long, a long, b long, n long")
 
 
-def candidate_edges(found: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Pairs of keys that may be similar or lead to a similar one."""
-    common = found.where("common = 1")
-    held = common.groupBy("a").agg(F.count(F.lit(1)).alias("held"))
-    known = materialize(sizes.join(held, F.col("key") == F.col("a"), "left").select(
-        "key", "n", F.coalesce("held", F.lit(0)).alias("held")))
+def with_common(found: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Add ``held`` to ``sizes``: common segments of each key, in its fuller band."""
+    upper = F.sum(F.col("b").bitwiseAND(F.lit(1)))
+    held = found.where("common = 1").groupBy("a").agg(
+        F.greatest(upper, F.count(F.lit(1)) - upper).alias("held"))
+    return materialize(sizes.join(held, F.col("key") == F.col("a"), "left")
+                       .select(*sizes.columns, F.coalesce("held", F.lit(0)).alias("held")))
+
+
+def similar_pairs(found: DataFrame, known: DataFrame, least: str) -> DataFrame:
+    """Pairs of similar size that agree in at least ``least`` segments.
+
+    ``least`` is an expression of both documents' columns of ``known``, after
+    ``x_`` and ``y_``.
+    """
     side = lambda s: known.select(*(F.col(c).alias(s + c) for c in known.columns))
     pairs = found.where("common = 0").groupBy("a", "b").agg(F.sum("n").alias("agree"))
-    # Similar documents agree in more segments than the smaller one can spare.
-    least = F.floor(F.least("x_n", "y_n") / 6) + 1 - F.least("x_held", "y_held")
-    near = (pairs.join(side("x_"), F.col("a") == F.col("x_key"))
+    return (pairs.join(side("x_"), F.col("a") == F.col("x_key"))
             .join(side("y_"), F.col("b") == F.col("y_key"))
-            .where((F.col("agree") >= least) & (3 * F.greatest("x_n", "y_n") <= 4 * F.least("x_n", "y_n")))
+            .where(f"agree >= {least} and 3 * greatest(x_n, y_n) <= 4 * least(x_n, y_n)")
             .select("a", "b"))
-    # A partner may have three quarters of the size, and as much less to spare.
-    crowded = known.where(F.col("held") > F.floor(F.ceil(F.col("n") * 3 / 4) / 6)).select("key")
-    tied = common.join(crowded, F.col("a") == F.col("key")).select("a", "b")
-    heads = tied.groupBy("b").agg(F.min("a").alias("head")).select(F.col("b").alias("segment"), "head")
+
+
+def sketch_sets(shingles: DataFrame, parts: int) -> DataFrame:
+    """All segments of the given sets, dealt by value."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = {key & 2**64 - 1: np.concatenate(
+                [NO_HASHES, *segments(np.frombuffer(own.as_py(), np.uint64), True)])
+                for key, own in zip(batch.column(0).to_pylist(), batch.column(1))}
+            yield sketch_batch(list(deal_segments(found, parts)))
+
+    return shingles.select("key", "shingles").mapInArrow(run, SKETCH_SCHEMA)
+
+
+def crowded_edges(shingles: DataFrame, parts: int) -> DataFrame:
+    """Candidates among documents with many common segments.
+
+    All their segments are compared now.  A document that still has more rare
+    segments than can differ meets every partner in one of them.  The others
+    are mostly made of text that many share: all with a common segment are tied
+    to one of them.
+    """
+    found = materialize(match_segments(materialize(sketch_sets(shingles, parts)), parts))
+    known = with_common(found, shingles.select("key", F.col("size").alias("n"), "segments"))
+    rare = "{0}segments - {0}held - floor({0}n / 3)"
+    near = similar_pairs(found, known, f"greatest(1, {rare.format('x_')}, {rare.format('y_')})")
+    crowded = known.where(f"{rare.format('')} <= 0").select("key")
+    tied = found.where("common = 1").join(crowded, F.col("a") == F.col("key")).select("a", "b")
+    heads = tied.groupBy(F.col("b").alias("segment")).agg(F.min("a").alias("head"))
     return near.unionAll(tied.join(heads, F.col("b") == F.col("segment")).select(
-        "a", F.col("head").alias("b"))).where("a <> b").distinct()
+        "a", F.col("head").alias("b")).where("a <> b").distinct())
 
 
 def bit_sketches(sets: list[np.ndarray]) -> np.ndarray:
@@ -266,21 +317,28 @@ def link_block(block: pd.DataFrame) -> pd.DataFrame:
 
 
 def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``key, shingles`` of the documents whose id and key are in ``wanted``."""
+    """``key, shingles, size, segments`` of the documents with an id in ``wanted``.
+
+    ``segments`` is the number of segments in the band that has fewer.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = WordHashes()
+        cache = worker_hashes()
         for batch in batches:
             sets = [shingle_set(word_hashes(utf8(t.as_py()).lower().split(), cache), SHINGLE)
                     for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([s.tobytes() for s in sets], pa.binary()),
-                 pa.array([len(s) for s in sets], pa.int64())], names=["key", "shingles", "size"])
+                [batch.column(0), batch.column(2), batch.column(3),
+                 pa.array([s.tobytes() for s in sets], pa.binary()),
+                 pa.array([len(s) for s in sets], pa.int64()),
+                 pa.array([min(map(len, segments(s, True)), default=0) for s in sets], pa.int64())],
+                names=["key", "n", "crowded", "shingles", "size", "segments"])
 
     few = wanted.count() <= SMALL_KEYS
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(
         F.broadcast(wanted) if few else wanted, F.col("doc_id").eqNullSafe(F.col("_id")))
-    return texts.select("key", "text").mapInArrow(run, "key long, shingles binary, size long")
+    return texts.select("key", "text", "n", "crowded").mapInArrow(
+        run, "key long, n long, crowded int, shingles binary, size long, segments long")
 
 
 def near_copy_components(docs: DataFrame) -> DataFrame:
@@ -299,17 +357,25 @@ def near_copy_components(docs: DataFrame) -> DataFrame:
     sets = known.where("n > 0").groupBy("key").agg(
         F.min("doc_id").alias("_id"), F.first("n").alias("n"))
     found = materialize(match_segments(sketches, parts))
-    groups = connected_components(candidate_edges(found, sets.select("key", "n")))
-
-    members = materialize(groups.join(sets, F.col("node") == F.col("key"))
-                          .select("key", "_id", "n", "component"))
-    shingles = materialize(shingle_sets(docs, members.select("key", "_id")))
+    sizes = with_common(found, sets.select("key", "n"))
+    # Similar documents agree in more segments than the smaller one can spare.
+    near = materialize(similar_pairs(
+        found, sizes, "floor(least(x_n, y_n) / 6) + 1 - least(x_held, y_held)"))
+    # A partner may have three quarters of the size, and as much less to spare.
+    crowded = sizes.where("held > floor(ceil(n * 3 / 4) / 6)").select("key", F.lit(1).alias("crowded"))
+    wanted = near.select(F.col("a").alias("key")).unionAll(near.select(F.col("b").alias("key")))
+    wanted = wanted.select("key", F.lit(0).alias("crowded")).unionAll(crowded).groupBy("key").agg(
+        F.max("crowded").alias("crowded")).join(sets, "key")
+    shingles = materialize(shingle_sets(docs, materialize(wanted)).where("size = n"))
+    groups = connected_components(near.unionAll(
+        crowded_edges(shingles.where("crowded = 1"), parts)))
+
+    members = materialize(groups.select(F.col("node").alias("key"), "component"))
     blocks = members.groupBy("component").agg((F.floor(F.count(F.lit(1)) / BLOCK) + 1).alias("blocks"))
     own = F.pmod(F.xxhash64("key"), F.col("blocks"))
-    dealt = (members.select("key", "component", "n").join(blocks, "component").withColumn("own", own)
+    dealt = (members.join(blocks, "component").withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .join(shingles.withColumnRenamed("key", "_key"), F.col("key") == F.col("_key"))
-             .where("size = n")
              .select("component", F.least("own", "other").alias("i"),
                      F.greatest("own", "other").alias("j"), "key", "own", "shingles"))
     links = dealt.groupBy("component", "i", "j").applyInPandas(link_block, "a long, b long")

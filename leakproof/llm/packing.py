@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leakproof.llm.bpe import read_definition
-from leakproof.llm.token_ids import ChunkEncoder
+from leakproof.llm.token_ids import worker_encoder
 from leakproof.workspace import materialize
 
 ROWS_AT_ONCE = 500
@@ -36,7 +36,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: i
     definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = ChunkEncoder(definition.value), np.array([end_id], "<u4")
+        encoder, end = worker_encoder(definition.value), np.array([end_id], "<u4")
         for whole in batches:
             for first in range(0, whole.num_rows, ROWS_AT_ONCE):
                 batch = whole.slice(first, ROWS_AT_ONCE)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from leakproof.llm.bpe import read_definition
 from leakproof.llm.range_coder import decode, encode
-from leakproof.llm.token_ids import ChunkEncoder
+from leakproof.llm.token_ids import worker_encoder
 
 FRAME_IDS = 4 << 20
 ROWS_AT_ONCE = 500
@@ -36,7 +36,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = ChunkEncoder(definition.value), np.array([end_id], "<u4")
+        encoder, end = worker_encoder(definition.value), np.array([end_id], "<u4")
         owners, ids, held, file, frame = [], [], 0, 0, 0
 
         def write() -> pa.RecordBatch:

@@ -11,13 +11,14 @@ from __future__ import annotations
 import json
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
 from leakproof.llm.bpe import WHITE, chunks_of
 
-CACHE_CHUNKS = 500_000
+CACHE_CHUNKS = 1_000_000
 SPACED = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 # White space that makes a text need the full rule: any but single spaces and line ends.
 UNEVEN = re.compile(f"[{WHITE}](?<![ \\n])|[ \\n] | \\n")
@@ -66,3 +67,9 @@ class ChunkEncoder:
             ids = self.library.encode(texts[k], add_special_tokens=False).ids
             out[k] = np.array(ids, "<u4")
         return out
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(definition: str) -> ChunkEncoder:
+    """This worker process's encoder; the chunks it knows outlive a task."""
+    return ChunkEncoder(definition)

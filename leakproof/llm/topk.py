@@ -156,7 +156,7 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20, factor
                 found.append(pd.DataFrame({"query_id": own, "query": [query] * len(ids),
                                            "vec_id": ids, "score": scores}))
         return pd.concat(found) if found else pd.DataFrame(
-            {"query_id": [], "query": [], "vec_id": [], "score": []})
+            columns=["query_id", "query", "vec_id", "score"], dtype=object)
 
     key = ["n", "part", "block"]
     near = dealt.groupBy(*key).cogroup(asked.groupBy(*key)).applyInPandas(

@@ -8,6 +8,8 @@ windows (shingles) are combined from the word hashes with numpy.
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
 import xxhash
 
@@ -26,6 +28,12 @@ class WordHashes(dict):
         return value
 
 
+@cache
+def worker_hashes() -> WordHashes:
+    """The hashes that this worker process knows; they outlive a task."""
+    return WordHashes()
+
+
 def utf8(text: str | None) -> bytes:
     return text.encode("utf-8", "surrogatepass") if text else b""
 
@@ -37,8 +45,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def word_hashes(words: list[bytes], cache: WordHashes) -> np.ndarray:
-    return np.fromiter(map(cache.__getitem__, words), np.uint64, len(words))
+def word_hashes(words: list[bytes], known: WordHashes) -> np.ndarray:
+    return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
 
 
 def windows(hashes: np.ndarray, width: int) -> np.ndarray:
