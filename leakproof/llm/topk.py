@@ -143,9 +143,10 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20, factor
 
     dealt = rows.withColumn("block", F.pmod(F.xxhash64("vec_id", "v"), F.lit(blocks)))
     asked = queries.withColumn("part", F.pmod(F.xxhash64("vec_id", "v"), F.lit(groups)))
+    first = F.lit(0).cast("long")
     # Each block of the index is sent to every group of queries, and back.
-    dealt = dealt.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-    asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    dealt = dealt.withColumn("part", F.explode(F.sequence(first, F.lit(groups - 1).cast("long"))))
+    asked = asked.withColumn("block", F.explode(F.sequence(first, F.lit(blocks - 1).cast("long"))))
 
     def search(right: pd.DataFrame, left: pd.DataFrame) -> pd.DataFrame:
         found = []

@@ -32,7 +32,8 @@ from leakproof.llm.labelled import added_schema, labelled_sample
 PER_CLASS = 8_000
 MAX_TERMS = 50_000
 MIN_DOCS = 3
-MIN_WEIGHT = 2.5
+MIN_WEIGHT = 2.0
+MIN_EVIDENCE = 20.0
 PREFIXES = range(4, 9)
 THRESHOLD = 0.7
 
@@ -142,6 +143,12 @@ def phrases(text: str, start: int, end: int) -> list[str]:
         [text[start + 1:after]] if after > 0 else [])
 
 
+def evidence(a: int, b: int, toxic: int, clean: int) -> float:
+    """The likelihood-ratio statistic of a term in ``a`` toxic and ``b`` clean documents."""
+    share = (a + b) / (toxic + clean)
+    return 2 * sum(n * math.log(n / (share * size)) for n, size in ((a, toxic), (b, clean)) if n)
+
+
 def learn_weights(sample: DataFrame) -> dict[str, float]:
     """Terms with their log odds, from one count of each class's documents."""
     sizes = dict(sample.groupBy("label").count().collect())
@@ -152,11 +159,11 @@ def learn_weights(sample: DataFrame) -> dict[str, float]:
             .orderBy(F.desc("docs"), "term").limit(MAX_TERMS).collect())
     inside = dict(seen)
     outside = dict(count_terms(sample.where("label = 0"), list(inside)).collect()) if inside else {}
-    # A term of few documents keeps only part of its log odds.
-    odds = {t: (math.log((n + 0.5) / (toxic + 1))
-                - math.log((outside.get(t, 0) + 0.5) / (clean + 1))) * n / (n + 1)
-            for t, n in inside.items()}
-    strong = {t: w for t, w in odds.items() if w >= MIN_WEIGHT and inside[t] > outside.get(t, 0)}
+    odds = {t: math.log((n + 0.5) / (toxic + 1))
+            - math.log((outside.get(t, 0) + 0.5) / (clean + 1)) for t, n in inside.items()}
+    # Among many thousands of terms some are lopsided by chance.
+    strong = {t: w for t, w in odds.items() if w >= MIN_WEIGHT
+              and evidence(inside[t], outside.get(t, 0), toxic, clean) >= MIN_EVIDENCE}
     # A beginning must gather several words: one that mostly stands for one longer term goes.
     narrow = {t[:k] for t in strong for k in range(5, len(t))
               if 10 * inside[t] >= 9 * inside.get(t[:k], math.inf)}
