@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leakproof.functions.text import strip_ws
 from leakproof.operators.ordering import previous_in_order
 from leakproof.workspace import materialize
 
@@ -126,8 +127,8 @@ def str_array(path: str, col: str = "v") -> Column:
 
 def good_text(c: Column) -> Column:
     """Non-blank and not a placeholder."""
-    t = F.lower(F.trim(c))
-    return c.isNotNull() & (F.trim(c) != "") & ~t.isin(PLACEHOLDERS)
+    t = F.lower(strip_ws(c))
+    return c.isNotNull() & (t != "") & ~t.isin(PLACEHOLDERS)
 
 
 def non_blank(c: Column) -> Column:

@@ -94,8 +94,14 @@ def _require_all(stats: DataFrame, columns: Sequence[str], folds: Sequence[int],
 def fold_scaling(train: DataFrame, columns: Sequence[str], medians: DataFrame, k: int,
                  fit_folds: Sequence[int] | None = None) -> DataFrame:
     """Mean and population deviation of each numeric column after median
-    imputation, per fold, from per-fold sums combined as total minus own."""
-    cells = _long(train, columns, "double")
+    imputation, per fold, from per-fold sums combined as total minus own.
+
+    Values are counted from one of the column's medians, so that squares of
+    large or constant values do not cancel.
+    """
+    shifts = medians.groupBy("column_name").agg(F.min("median").alias("shift"))
+    cells = _long(train, columns, "double").join(F.broadcast(shifts), "column_name").withColumn(
+        "value", F.col("value") - F.col("shift"))
     per = cells.groupBy("column_name").agg(
         *[count_if(F.col("fold") == g).alias(f"rows_{g}") for g in range(k)],
         *[count_if((F.col("fold") == g) & F.col("value").isNotNull()).alias(f"nn_{g}")
@@ -120,7 +126,10 @@ def fold_scaling(train: DataFrame, columns: Sequence[str], medians: DataFrame, k
             for f in (range(k) if fit_folds is None else fit_folds)
         ])).alias("z"),
     ).select("column_name", "z.*")
-    j = fit.join(medians.select("fold", "column_name", "median"), ["fold", "column_name"])
+    j = fit.join(medians.select("fold", "column_name", "median").join(
+        F.broadcast(shifts), "column_name").select(
+        "fold", "column_name", "shift", (F.col("median") - F.col("shift")).alias("median")),
+        ["fold", "column_name"])
     gaps = F.col("rows") - F.col("nn")
     s = F.col("s") + gaps * F.col("median")
     q = F.col("q") + gaps * F.col("median") * F.col("median")
@@ -128,7 +137,7 @@ def fold_scaling(train: DataFrame, columns: Sequence[str], medians: DataFrame, k
     var = F.greatest(q / F.col("rows") - mean * mean, F.lit(0.0))
     std = F.sqrt(var)
     return j.select(
-        F.col("fold").cast("int").alias("fold"), "column_name", mean.alias("mean"), std.alias("std"),
+        F.col("fold").cast("int").alias("fold"), "column_name", (F.col("shift") + mean).alias("mean"), std.alias("std"),
         F.when(std == 0, F.lit(1.0)).otherwise(std).alias("scale"),
     )
 

@@ -65,7 +65,7 @@ def event_rules(events: DataFrame) -> DataFrame:
                                lambda v: v.isNull() | (F.length(v) == 0)))),
         ("decision", decision.isNotNull() & _ok(ev.isin(*NO_DECISION_TYPES))),
         ("path", _ok(F.exists(F.coalesce(F.col("files_changed"), F.array().cast("array<string>")),
-                              lambda p: p.startswith("/") | p.contains("\\")
+                              lambda p: p.startswith("/") | p.startswith("\\")
                               | p.rlike(DRIVE_PATH)))),
         ("duration", _ok(F.col("duration_seconds") < 0)),
     ]

@@ -54,8 +54,12 @@ def _numeric(c: str, whole: bool) -> tuple[Column, Column]:
     literal = is_number_literal(text)
     value = text.try_cast("double")
     if whole:
-        ok = blank | (literal & value.isNotNull() & (value == F.floor(value)))
-        typed = F.when(~blank & ok, value.cast("long"))
+        # Through a decimal, since a double loses digits beyond 2**53.
+        exact = text.try_cast("decimal(38,10)")
+        number = exact.try_cast("long")
+        ok = blank | (literal & (number.cast("decimal(38,10)") == exact))
+        ok = F.coalesce(ok, F.lit(False))
+        typed = F.when(~blank & ok, number)
     else:
         ok = blank | (literal & value.isNotNull())
         typed = F.when(~blank & ok, value)

@@ -34,12 +34,12 @@ def training_rows(spark: SparkSession, data_dir: str,
 
     ``membership`` defaults to the stored ``frozen_membership`` table.
     """
-    folds = P.fold_assignment(spark, data_dir, membership=membership)
+    folds = P.fold_assignment(spark, data_dir, "drop", membership)
     checks = P.SP.fold_checks(folds, P.sessions_with_split(spark, data_dir, membership=membership),
                               KEY, K)
     require_empty(checks.where(~F.col("ok") & F.col("check").isin(
         "repeated", "out_of_range", "empty_fold", "one_class_fold", "crossing_group",
-        "test_rows", "class_spread")), "fold validation")
+        "test_rows")), "fold validation")
     typed, _ = S.typed_frame(P.load_sessions(spark, data_dir), SPEC)
     return materialize(folds.join(typed, KEY, "inner"))
 

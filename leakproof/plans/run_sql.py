@@ -30,7 +30,7 @@ checks AS (
            OR coalesce(scope_summary, '') = '' THEN 'blank' END,
     CASE WHEN supervisor_decision IS NOT NULL
            AND event_type IN ('started', 'completed', 'failed', 'interrupted') THEN 'decision' END,
-    CASE WHEN len(list_filter(coalesce(files_changed, []), lambda p: starts_with(p, '/') OR contains(p, '\')
+    CASE WHEN len(list_filter(coalesce(files_changed, []), lambda p: starts_with(p, '/') OR starts_with(p, '\')
            OR regexp_matches(p, '^[A-Za-z]:'))) > 0 THEN 'path' END,
     CASE WHEN duration_seconds < 0 THEN 'duration' END
   ] AS rules

@@ -317,21 +317,38 @@ def train_groups(spark: SparkSession, data_dir: str,
         SPEC.key, "group_id", "target_label")
 
 
-def fold_assignment(spark: SparkSession, data_dir: str, on_conflict: str = "drop",
+def left_out_sessions(rows: DataFrame) -> DataFrame:
+    """The sessions of groups that hold both labels, with the reason."""
+    mixed = rows.groupBy("group_id").agg(
+        F.countDistinct("target_label").alias("labels")).where("labels > 1")
+    return rows.join(mixed, "group_id", "left_semi").select(
+        SPEC.key, "group_id", F.lit("group_holds_both_labels").alias("reason"))
+
+
+def fold_assignment(spark: SparkSession, data_dir: str, on_conflict: str = "raise",
                     membership: DataFrame | None = None) -> DataFrame:
-    """Persisted ``(key, fold)`` of the train sessions."""
+    """Persisted ``(key, fold)`` of the train sessions.
+
+    A group of equal feature rows with both labels cannot be stratified.  It
+    stops the job, or with ``on_conflict="drop"`` its sessions get no fold and
+    are written, with the reason, to a ``folds_left_out`` table.
+    """
     rows = train_groups(spark, data_dir, membership)
+    if on_conflict == "drop":
+        rows = materialize(rows)
+        left_out_sessions(rows).write.parquet(fresh_path(spark, "folds_left_out"))
     return materialize(SP.stratified_group_kfold(rows, SPEC.key, SPEC.folds, SPEC.seed, on_conflict))
 
 
 def stratified_group_kfold(spark: SparkSession, data_dir: str,
                            on_conflict: str = "drop") -> DataFrame:
+    """The fold of every train session, but for those written to ``folds_left_out``."""
     return fold_assignment(spark, data_dir, on_conflict)
 
 
 def split_view_frame(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """(train rows with fold and label, their typed features)."""
-    folds = fold_assignment(spark, data_dir)
+    folds = fold_assignment(spark, data_dir, "drop")
     typed, _ = S.typed_frame(load_sessions(spark, data_dir), SPEC)
     view = folds.join(typed, SPEC.key, "inner")
     return folds, view
@@ -348,7 +365,7 @@ def fold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fold_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    folds = fold_assignment(spark, data_dir)
+    folds = fold_assignment(spark, data_dir, "drop")
     info = sessions_with_split(spark, data_dir)
     return SP.fold_checks(folds, info, SPEC.key, SPEC.folds)
 

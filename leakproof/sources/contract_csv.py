@@ -27,6 +27,7 @@ def csv_write_options() -> dict[str, str]:
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "encoding": "UTF-8",
+        "escape": '"',
     }
 
 
@@ -51,6 +52,7 @@ def read_contract_csv(spark: SparkSession, path: str, columns: Sequence[str]) ->
         .option("mode", "FAILFAST")
         .option("multiLine", "true")
         .option("encoding", "UTF-8")
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("nullValue", _NULL_MARK)
