@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leakproof.functions.frames import count_if, join_null_safe, safe_div
 from leakproof.operators import metrics as M
 from leakproof.spec import DEFAULT_THRESHOLD, GATE_MARGIN
+from leakproof.workspace import materialize
 
 FOLD_METRICS = ("average_precision", "roc_auc", "balanced_accuracy")
 
@@ -162,21 +163,35 @@ def approx_curve(curve: DataFrame, keys: Sequence[str], max_points: int = 1000)
         *keys, "threshold", *M.COUNT_COLS, "precision", "recall", "f2")
 
 
-def binned_ranking(hist: DataFrame, keys: Sequence[str], bins: int = 4096) -> DataFrame:
-    """Approximate AP and ROC-AUC per set from equal-width score bins.
+def binned_ranking(clean: DataFrame, keys: Sequence[str], bins: int = 512) -> DataFrame:
+    """Approximate AP and ROC-AUC per set from bins of equal row counts.
 
-    Rows are binned within each set's score range, aggregated map-side, and the
-    (at most ``bins``) bin totals per set are small; scores inside one bin count
-    as tied.  Error grows with the share of a class that falls in one bin.
+    The bin edges are approximate quantiles of the positives' and of the
+    negatives' scores, so a bin holds about ``1 / bins`` of either class however
+    the scores are spread.  A score equal to an edge has a bin of its own, which
+    keeps scores that many rows share exact; other scores in one bin count as
+    tied.
     """
     keys = list(keys)
-    rng = hist.groupBy(*keys).agg(F.min("score").alias("_lo"), F.max("score").alias("_hi"))
-    width = (F.col("_hi") - F.col("_lo")) / F.lit(bins)
-    binned = join_null_safe(hist, rng, keys).select(
-        *keys,
-        F.when(width > 0, F.least(F.floor((F.col("score") - F.col("_lo")) / width), F.lit(bins - 1)))
-        .otherwise(F.lit(0)).cast("double").alias("score"),
+    shares = [k / bins for k in range(bins + 1)]
+    edges = clean.groupBy(*keys).agg(*(
+        F.coalesce(F.percentile_approx(F.when(of_class, F.col("score")), shares),
+                   F.array().cast("array<double>")).alias(name)
+        for name, of_class in (("_pos", F.col("label")), ("_neg", ~F.col("label")))
+    )).select(*keys, F.array_sort(F.array_distinct(F.concat("_pos", "_neg"))).alias("_edges"))
+    steps = F.array(*(F.lit(1 << k) for k in reversed(range((2 * bins + 2).bit_length()))))
+
+    def further(at: Column, step: Column) -> Column:
+        edge = F.get("_edges", at + step - 1)
+        return F.when(edge <= F.col("score"), at + step).otherwise(at)
+
+    # Binary search for the number of edges that are not above the score.
+    found = join_null_safe(M.score_histogram(clean, keys), edges, keys).withColumn(
+        "_at", F.aggregate(steps, F.lit(0), further))
+    inside = (F.get("_edges", F.col("_at") - 1) < F.col("score")).cast("int")
+    binned = found.select(
+        *keys, (2 * F.col("_at") + F.coalesce(inside, F.lit(0))).cast("double").alias("score"),
         "pos", "neg",
     ).groupBy(*keys, "score").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
-    curve = M.score_curve(binned, keys, n_buckets=16)
+    curve = M.score_curve(materialize(binned), keys, n_buckets=16)
     return M.ranking_metrics(curve, keys)

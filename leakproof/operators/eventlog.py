@@ -55,11 +55,12 @@ DOTTED_CLASS = r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)+\z"
 HEX64 = r"^[0-9a-f]{64}\z"
 _BARE_NON_FINITE = r"(?<![A-Za-z0-9_.])-?(NaN|Infinity)(?![A-Za-z0-9_])"
 # A JSON string literal (written with possessive loops, so long strings do not
-# exhaust the regex engine's stack), and a number literal whose exponent
-# overflows a double.
+# exhaust the regex engine's stack), and the number literals that may be too
+# large for a double: those with an exponent and those of over 308 digits.
 _JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-_OVERFLOW_NUMBER = (r"(?<![0-9A-Za-z_.])-?[0-9]+(\.[0-9]+)?[eE]\+?0*"
-                    r"([4-9][0-9]{2}|3[1-9][0-9]|309|[1-9][0-9]{3,})(?![0-9])")
+_LARGE_NUMBER = r"[0-9]++(?:\.[0-9]++)?[eE][+-]?[0-9]+|[0-9]{309,}"
+# The parts of a JSON text: string literals, numbers, and all between them.
+_JSON_PART = _JSON_STRING + r"|-?[0-9][0-9.eE+-]*|[^\"0-9-]+"
 _INT_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 _NUMBER_TYPE = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(.*)\z"
 
@@ -156,10 +157,14 @@ def _all(conds: list[Column]) -> Column:
 
 def _single_value(text: str) -> Column:
     """The SQL text ``text`` holds exactly one JSON value, possibly surrounded
-    by white space.  Wrapped in brackets it must parse as an array of length
-    one, which refuses trailing text after a first value."""
-    wrapped = f"concat('[', {text}, ']')"
-    return F.expr(f"try_parse_json({wrapped}) IS NOT NULL AND json_array_length({wrapped}) = 1")
+    by white space.
+
+    In brackets it must be an array of one item, and with one more item after
+    it an array of two.  A stray ``]`` would close both arrays at the same
+    place and give them equal lengths."""
+    alone, followed = f"concat('[', {text}, ']')", f"concat('[', {text}, ',0]')"
+    return F.expr(f"try_parse_json({alone}) IS NOT NULL AND json_array_length({alone}) = 1"
+                  f" AND json_array_length({followed}) = 2")
 
 
 def parse_lines(log: DataFrame) -> DataFrame:
@@ -284,7 +289,9 @@ def payload_rules() -> list[tuple[str, Column]]:
         completed & (~has_commands | ~present["runtime"] | ~present["dataset"]),
         *missing_required, *extra,
     ])
-    number_paths = ["$.threshold.value", "$.threshold.metric_value"]
+    number_paths = ["$.threshold.value", "$.threshold.metric_value", "$.split.random_state",
+                    "$.baseline_cv.cv.folds", "$.baseline_cv.cv.random_state",
+                    "$.calibration.cv_folds"]
     bool_number = _any([vtype(p) == "BOOLEAN" for p in number_paths] + [
         F.exists(
             F.expr(f"transform(map_values(try_variant_get(v, '{p}', 'map<string,variant>')),"
@@ -296,7 +303,9 @@ def payload_rules() -> list[tuple[str, Column]]:
     # A number literal too large for a double reads as infinite.  Strings are
     # blanked first, so digits inside ids and hashes are never taken for one.
     outside_strings = F.regexp_replace(F.col("line"), _JSON_STRING, '""')
-    overflow = outside_strings.rlike(_OVERFLOW_NUMBER)
+    overflow = F.exists(
+        F.regexp_extract_all(outside_strings, F.lit(_LARGE_NUMBER), F.lit(0)),
+        lambda n: n.try_cast("double") == float("inf"))
     valid = status.isin(STATUSES) & op.isin(OPERATIONS)
     return [("payload", valid & payload), ("numbers", bool_number | overflow)]
 
@@ -553,15 +562,28 @@ def stage_lifecycle_check(ev: DataFrame) -> DataFrame:
     return _explode_rules(w, rules, ["log_id", "experiment_id", "seq", "event_id"])
 
 
+def _equal_numbers_alike(text: Column) -> Column:
+    """JSON text in which equal numbers are written alike: 1, 1.0 and 1e0 as 1."""
+    def rewrite(part: Column) -> Column:
+        whole = part.try_cast("decimal(38,0)")
+        number = part.try_cast("double")
+        return F.when(~part.rlike("^-?[0-9]"), part).when(
+            whole.cast("double") == number, whole.cast("string")).otherwise(number.cast("string"))
+
+    parts = F.regexp_extract_all(text, F.lit(_JSON_PART), F.lit(0))
+    return F.array_join(F.transform(parts, rewrite), "")
+
+
 def identity_drift_check(ev: DataFrame) -> DataFrame:
     """Completed events whose dataset differs from the experiment's first one.
 
     Datasets compare as canonical JSON of the parsed value (object keys sorted,
-    1 and 1.0 alike, strings never equal to numbers)."""
+    equal numbers alike, strings never equal to numbers)."""
     rows = ev.where((F.col("status") == "completed") & F.col("experiment_id").isNotNull()
                     & ~is_null_field("$.dataset")).select(
         "log_id", "experiment_id", "seq", "event_id",
-        F.expr("to_json(variant_get(v, '$.dataset', 'variant'))").alias("ds"))
+        _equal_numbers_alike(F.expr("to_json(variant_get(v, '$.dataset', 'variant'))"))
+        .alias("ds"))
     w = Window.partitionBy("log_id", "experiment_id").orderBy("seq")
     marked = rows.withColumn("first_ds", F.first("ds").over(w))
     return marked.where(F.col("ds") != F.col("first_ds")).select(

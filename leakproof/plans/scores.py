@@ -225,7 +225,6 @@ def approx_threshold_table(spark: SparkSession, data_dir: str,
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    hist = materialize(M.score_histogram(M.clean_scores(load_scores(spark, data_dir)), SET_KEYS))
-    out = E.binned_ranking(hist, SET_KEYS)
+    out = E.binned_ranking(materialize(M.clean_scores(load_scores(spark, data_dir))), SET_KEYS)
     return out.select(*SET_KEYS, F.col("roc_auc").alias("approx_roc_auc"),
                       F.col("average_precision").alias("approx_average_precision"))

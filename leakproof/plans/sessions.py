@@ -86,14 +86,22 @@ def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows per raw target value; the verdict fails when any value is undeclared."""
-    return A.class_balance(load_sessions(spark, data_dir), SPEC)
+    """Rows per raw target value.
+
+    The verdict, which fails when any value is undeclared, is written to a
+    ``class_balance_verdict`` table.
+    """
+    balance = materialize(A.class_balance(load_sessions(spark, data_dir), SPEC))
+    class_balance_verdict(balance).write.parquet(fresh_path(spark, "class_balance_verdict"))
+    return balance
 
 
-def class_balance_verdict(balance: DataFrame) -> None:
-    bad = balance.where(~F.col("valid")).limit(1).collect()
-    if bad:
-        raise ValueError(f"undeclared target value: {bad[0]['value']!r}")
+def class_balance_verdict(balance: DataFrame) -> DataFrame:
+    """One row: ``passed``, and how many values and rows are undeclared."""
+    undeclared = balance.where(~F.col("valid")).agg(
+        F.count("*").alias("undeclared_values"),
+        F.coalesce(F.sum("n_rows"), F.lit(0)).alias("undeclared_rows"))
+    return undeclared.select((F.col("undeclared_values") == 0).alias("passed"), "*")
 
 
 def feature_groups(spark: SparkSession, data_dir: str) -> DataFrame:

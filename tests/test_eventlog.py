@@ -202,6 +202,8 @@ SCAN_CASES = [
     ("[1, 2]", "not_object"),
     ('"text"', "not_object"),
     ("null", "not_object"),
+    ('{"a":1}]garbage', "invalid_json"),
+    ('{"a":1},2]garbage', "invalid_json"),
 ]
 
 
@@ -263,9 +265,29 @@ def test_numbers_rule_looks_at_numbers_only(spark):
     clean = dumps(events)
     overflow = list(clean)
     overflow[2] = overflow[2].replace('"metric_value":0.58', '"metric_value":1e400')
-    got = audit_logs(spark, {"hex": clean, "overflow": overflow})
-    assert got["hex"] == set()
-    assert (3, "numbers") in got["overflow"]
+    just_over = list(clean)
+    just_over[2] = just_over[2].replace('"metric_value":0.58', '"metric_value":10e308')
+    large = list(clean)
+    large[2] = large[2].replace('"metric_value":0.58', '"metric_value":1e308')
+    folds, seed = list(clean), list(clean)
+    folds[2] = folds[2].replace('"cv_folds":5', '"cv_folds":true')
+    seed[0] = seed[0].replace('"random_state":7', '"random_state":true')
+    got = audit_logs(spark, {"hex": clean, "overflow": overflow, "just over": just_over,
+                             "large": large, "folds": folds, "seed": seed})
+    assert got["hex"] == set() and got["large"] == set()
+    assert (3, "numbers") in got["overflow"] and (3, "numbers") in got["just over"]
+    assert (3, "numbers") in got["folds"] and (1, "numbers") in got["seed"]
+
+
+def test_equal_numbers_are_the_same_dataset(spark):
+    texts = {"1": False, "1.0": False, "1e0": False, "10E-1": False, "2": True, '"1"': True}
+    logs = {}
+    for text in texts:
+        lines = dumps(clean_experiment()[:2])
+        logs[text] = [line.replace('"positive_class":"TRUE"', f'"positive_class":{value}')
+                      for line, value in zip(lines, ["1", text])]
+    got = audit_logs(spark, logs)
+    assert {text: (2, "dataset_changed") in got[text] for text in texts} == texts
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])

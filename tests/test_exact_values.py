@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from leakproof.operators import eventlog, features, runlog, sessions
+from leakproof.operators import eventlog, evaluation, features, metrics, runlog, sessions
 from leakproof.plans import sessions as jobs
 from leakproof.sources.contract_csv import read_contract_csv
 
@@ -55,3 +55,35 @@ def test_sessions_without_a_fold_are_exactly_those_left_out(spark, sf001):
     assert left.count() > 0
     assert sorted(r[0] for r in rows.select("session_id").exceptAll(folded).collect()) == sorted(
         r[0] for r in left.collect())
+
+
+def test_binned_ranking_stays_close_however_scores_are_spread(spark):
+    k = F.col("id")
+    noise = F.pmod(F.xxhash64("id"), F.lit(1_000_003)) / 1_000_003
+    positive = F.pmod(k, F.lit(7)) == 0
+    score = noise + F.when(positive, 0.3).otherwise(0.0)
+    rows = spark.range(20_000)
+    sets = {
+        "outlier": F.when(k == 1, 1e6).otherwise(score),
+        "narrow": 0.5 + score * 1e-9,
+        "ties": F.round(score, 1),
+        "constant": F.lit(0.15),
+    }
+    clean = rows.select(F.explode(F.array(*(
+        F.struct(F.lit(name).alias("name"), value.alias("score")) for name, value in sets.items()))
+    ).alias("s"), positive.alias("label")).select("s.*", "label")
+    near = {r["name"]: r for r in evaluation.binned_ranking(clean, ["name"]).collect()}
+    curve = metrics.score_curve(metrics.score_histogram(clean, ["name"]), ["name"])
+    exact = metrics.ranking_metrics(curve, ["name"]).collect()
+    assert len(exact) == len(near) == 4
+    for row in exact:
+        for value in ("roc_auc", "average_precision"):
+            assert abs(row[value] - near[row["name"]][value]) < 0.005, (row, near[row["name"]])
+
+
+def test_class_balance_verdict(spark):
+    balance = spark.createDataFrame(
+        [("TRUE", 3, True), ("FALSE", 9, True), ("true", 2, False), (None, 1, False)],
+        "value string, n_rows long, valid boolean")
+    assert tuple(jobs.class_balance_verdict(balance).first()) == (False, 2, 3)
+    assert tuple(jobs.class_balance_verdict(balance.where("valid")).first()) == (True, 0, 0)
