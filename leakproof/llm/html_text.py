@@ -30,6 +30,12 @@ PART = re.compile(r"[a-z]+")
 
 # Elements whose content is never text of the page.
 SILENT = frozenset("script style template noscript title textarea iframe svg canvas".split())
+# What ends each silent element.  Most hold plain text, in which other tags mean nothing; the last
+# three hold elements, and a closing tag in their comments, scripts and styles does not count.
+CLOSING = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in SILENT} | {
+    tag: re.compile(rf"</{tag}(?=[\s/>])|<!--.*?(?:-->|$)|<(script|style)(?=[\s/>])[^>]*(?<!/)>",
+                    re.I | re.S) for tag in ("template", "svg", "canvas")}
+SCRIPT_MARK = re.compile(r"<!--(?:-*>)?|-->|<(/?)script(?=[\s/>])", re.I)
 # Elements that begin a new block of text.
 BLOCKS = frozenset(
     "address article aside blockquote body button dd details dialog div dl dt fieldset figcaption "
@@ -78,12 +84,44 @@ def role_of(tag: str, attributes: str, around: int) -> int:
     return 1 if tag in KEPT_TAGS and around >= 0 else around
 
 
+def script_end(page: str, at: int) -> int:
+    """Where the closing tag of the script that starts at ``at`` begins, or the page's end.
+
+    Inside ``<!-- -->`` a script can write out another one, whose closing tag
+    does not count.
+    """
+    depth = 0  # 1 in a comment, 2 in a script that is written there
+    for m in SCRIPT_MARK.finditer(page, at):
+        if m[0][-1] == ">":
+            depth = 0
+        elif m[1] is None:
+            depth = depth or 1
+        elif not m[1]:
+            depth = 2 if depth else 0
+        elif depth == 2:
+            depth = 1
+        else:
+            return m.start()
+    return len(page)
+
+
+def after_silent(page: str, tag: str, at: int) -> int:
+    """Where the page goes on after the silent element whose content starts at ``at``."""
+    if tag == "script":
+        at = script_end(page, at)
+    else:
+        while (m := CLOSING[tag].search(page, at)) and not m[0].startswith("</"):
+            at = after_silent(page, m[1].lower(), m.end()) if m[1] else m.end()
+        at = m.start() if m else len(page)
+    return page.find(">", at) + 1 or len(page)
+
+
 def read_blocks(page: str) -> list[Block]:
     """The page's blocks in order, white space folded and references decoded."""
     blocks: list[Block] = []
     stack = [("", 0, 0)]
     parts: list[str] = []
-    links, in_link, made, at, silent = 0, False, 0, 0, ""
+    links, in_link, made, at = 0, False, 0, 0
 
     def flush() -> None:
         nonlocal links
@@ -94,20 +132,17 @@ def read_blocks(page: str) -> list[Block]:
             parts.clear()
         links = 0
 
-    for m in TAG.finditer(page):
-        if not silent and m.start() > at:
+    while m := TAG.search(page, at):
+        if m.start() > at:
             piece = page[at:m.start()]
             parts.append(piece)
             if in_link:
                 links += len(piece)
         at = m.end()
         tag = (m[2] or "").lower()
-        if silent:
-            if m[1] and tag == silent:
-                silent = ""
-        elif tag in SILENT:
+        if tag in SILENT:
             if not m[1] and not m[3].endswith("/>"):
-                silent = tag
+                at = after_silent(page, tag, at)
         elif tag == "br":
             parts.append(" ")
         elif tag == "a":
@@ -125,8 +160,7 @@ def read_blocks(page: str) -> list[Block]:
                 made += 1
                 place = stack[-1][1] if tag in LEAVES else made
                 stack.append((tag, place, role_of(tag, m[3], stack[-1][2])))
-    if not silent:
-        parts.append(page[at:])
+    parts.append(page[at:])
     flush()
     return blocks
 
