@@ -45,13 +45,23 @@ BLOCKS = frozenset(
 LEAVES = frozenset("p li dd dt pre blockquote h1 h2 h3 h4 h5 h6".split())
 SELF_CLOSING = frozenset("p li dd dt tr td th option".split())
 KEPT_TAGS = frozenset("article main".split())
-DROPPED_TAGS = frozenset("nav aside footer form menu button select dialog fieldset".split())
+DROPPED_TAGS = frozenset("nav aside footer menu button select dialog fieldset".split())
 KEPT_NAMES = frozenset("article content entry main post story".split())
 DROPPED_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
     "cookie cookies disclaimer footer form login menu modal nav navbar navigation newsletter notice "
     "popup promo promoted related replies reply search share sharing sidebar signup social sponsor "
     "sponsored subscribe toolbar widget".split())
+# Of these, the parts of a page that often come as articles of their own.
+LISTED_NAMES = frozenset(
+    "ad ads advert advertisement adverts comment comments promo promoted related replies reply sponsor "
+    "sponsored".split())
+# In a name such as has-sidebar these say what lies around or inside the element, not what it is.
+LAYOUT_WORDS = frozenset("has with no without layout open closed enabled disabled".split())
+
+# Roles of elements.  Below 0 all is boilerplate, but up to LISTED a <main> in it is main content
+# again, up to NAMED an <article> too, and in a page-wide form the text of a content element may be.
+ARTICLE, MAIN, UNKNOWN, FORM, NAMED, LISTED, BOILERPLATE = 2, 1, 0, -1, -2, -3, -4
 
 ROLE_COST = 900
 NEIGHBOUR = 40
@@ -60,7 +70,10 @@ SIBLING = 120
 
 @dataclass
 class Block:
-    """One block of text: the element it lies in and what the classifier looks at."""
+    """One block of text: the element it lies in and what the classifier looks at.
+
+    ``role`` is 1 in main content, -1 in boilerplate and 0 where that is unknown.
+    """
 
     text: str
     parent: int
@@ -68,20 +81,30 @@ class Block:
     links: int
 
 
+def own_names(attributes: str) -> set[str]:
+    """The words of an element's names, without names that tell of the layout."""
+    names = " ".join(m[1] or m[2] or m[3] or "" for m in NAMES.finditer(attributes)).lower().split()
+    words = [set(PART.findall(name)) for name in names]
+    return set().union(*(w for w in words if not w & LAYOUT_WORDS))
+
+
 def role_of(tag: str, attributes: str, around: int) -> int:
-    """1 inside main content, -1 inside boilerplate, 0 unknown."""
-    if tag in DROPPED_TAGS:
-        return -1
-    if tag == "header" and around <= 0:
-        return -1
-    if attributes and tag not in ("html", "body"):
-        names = {p for m in NAMES.finditer(attributes)
-                 for p in PART.findall((m[1] or m[2] or m[3] or "").lower())}
-        if names & DROPPED_NAMES and tag not in KEPT_TAGS:
-            return -1
-        if names & KEPT_NAMES and around == 0:
-            return 1
-    return 1 if tag in KEPT_TAGS and around >= 0 else around
+    """The role of an element inside one with the role ``around``."""
+    if tag in DROPPED_TAGS or tag == "header" and around <= UNKNOWN:
+        return BOILERPLATE
+    names = own_names(attributes) if attributes and tag not in ("html", "body") else set()
+    if tag in KEPT_TAGS:
+        if around >= (LISTED if tag == "main" else NAMED):
+            return ARTICLE if tag == "article" else max(around, MAIN)
+    elif names & DROPPED_NAMES:
+        # What is marked inside an article holds other articles, not this one.
+        return BOILERPLATE if around == ARTICLE else min(
+            around, LISTED if names & LISTED_NAMES else NAMED)
+    elif tag == "form":
+        return BOILERPLATE if around == ARTICLE else min(around, NAMED if around == MAIN else FORM)
+    elif names & KEPT_NAMES and around in (UNKNOWN, FORM):
+        return around + 1
+    return around
 
 
 def script_end(page: str, at: int) -> int:
@@ -128,7 +151,7 @@ def read_blocks(page: str) -> list[Block]:
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
             if text:
-                blocks.append(Block(text, stack[-1][1], stack[-1][2], links))
+                blocks.append(Block(text, stack[-1][1], max(-1, min(stack[-1][2], 1)), links))
             parts.clear()
         links = 0
 
