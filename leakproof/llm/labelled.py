@@ -16,6 +16,12 @@ def added_schema(docs: DataFrame, added: dict[str, str]) -> T.StructType:
     return T.StructType(fields + more)
 
 
+def labelled_ids(labels: DataFrame, label: str, where: Column | None = None) -> DataFrame:
+    """Return ``_id, _label`` of the rows with a ``label``; ``where`` restricts them by ``_id``."""
+    rows = labels.select(F.col("doc_id").alias("_id"), F.col(label).cast("int").alias("_label"))
+    return (rows if where is None else rows.where(where)).dropna()
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int,
                     where: Column | None = None) -> DataFrame:
     """Return ``label, text`` of at most ``per_class`` documents of each label.
@@ -24,10 +30,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     on the ids alone.  Only the ids of the sample, bounded by ``per_class``,
     are sent to the tasks that read the documents.
     """
-    rows = labels.select(F.col("doc_id").alias("_id"), F.col(label).cast("int").alias("_label"))
-    if where is not None:
-        rows = rows.where(where)
-    chosen = [rows.where(F.col("_label") == y).dropna().orderBy(F.xxhash64("_id"), "_id")
+    rows = labelled_ids(labels, label, where)
+    chosen = [rows.where(F.col("_label") == y).orderBy(F.xxhash64("_id"), "_id")
               .limit(per_class) for y in (0, 1)]
     picked = chosen[0].unionAll(chosen[1]).groupBy("_id").agg(F.max("_label").alias("_label"))
     return materialize(docs.join(F.broadcast(picked), docs["doc_id"] == picked["_id"])

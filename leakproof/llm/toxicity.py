@@ -10,7 +10,7 @@ how much likelier toxic documents are to hold it.  Exception phrases are two-wor
 phrases around a term that clean documents use and toxic ones never do; a match
 inside one counts nothing.  A document's summed weight is normalised by its
 length and turned into a probability by a logistic curve fitted on the same
-sample.
+sample, in which each class weighs as much as all its labelled documents.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leakproof.llm.labelled import added_schema, labelled_sample
+from leakproof.llm.labelled import added_schema, labelled_ids, labelled_sample
 
 PER_CLASS = 8_000
 MAX_TERMS = 50_000
@@ -198,15 +198,18 @@ def learn_exceptions(sample: DataFrame, lexicon: Lexicon) -> set[str]:
     return {r["phrase"] for r in rows.orderBy(F.desc("clean"), "phrase").limit(MAX_TERMS).collect()}
 
 
-def fit_curve(strength: np.ndarray, label: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a logistic curve, by Newton steps with a weak prior."""
+def fit_curve(strength: np.ndarray, label: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
+    """Slope and offset of a logistic curve, by Newton steps with a weak prior.
+
+    ``weight`` says how many documents each one stands for.
+    """
     x = np.column_stack([strength, np.ones(len(strength))])
     prior = np.diag([1e-2, 1e-3])
     beta = np.array([0.0, 0.0])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
-        slope = x.T @ (label - p) - prior @ beta
-        curve = (x * (p * (1 - p) + 1e-9)[:, None]).T @ x + prior
+        slope = x.T @ (weight * (label - p)) - prior @ beta
+        curve = (x * (weight * p * (1 - p) + 1e-9)[:, None]).T @ x + prior
         step = np.linalg.solve(curve, slope)
         beta = beta + np.clip(step, -1, 1)
     return float(beta[0]), float(beta[1])
@@ -237,15 +240,20 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, where: Column | None = Non
     """Fit a lexicon on at most ``per_class`` documents of each ``toxic`` value.
 
     ``where`` restricts the labelled rows by their ``_id``.  Without documents
-    of both kinds the lexicon is empty and every text scores the same.
+    of both kinds the lexicon is empty and every text scores the same.  The
+    curve follows the share of toxic rows among all labelled ones, so a score
+    means the same for every size of the sample.
     """
     sample = labelled_sample(docs, labels, "toxic", per_class, where)
     lexicon = Lexicon(learn_weights(sample))
     if lexicon.weights:
         lexicon.exceptions = learn_exceptions(sample, lexicon)
         found = score_texts(sample, lexicon, ["label"]).toPandas()
+        sizes = dict(labelled_ids(labels, "toxic", where).groupBy("_label").count().collect())
+        stands_for = {y: max(n / per_class, 1.0) for y, n in sizes.items()}
         lexicon.slope, lexicon.offset = fit_curve(
-            found["_strength"].to_numpy(), found["label"].to_numpy())
+            found["_strength"].to_numpy(), found["label"].to_numpy(),
+            found["label"].map(stands_for).to_numpy())
     else:
         lexicon.slope, lexicon.offset = 0.0, -2.0
     return lexicon
