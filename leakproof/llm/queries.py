@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leakproof.llm.bpe import encode_and_decode
+from leakproof.llm.filter_audit import audit_filters
 from leakproof.llm.html_text import extract_main_text
 from leakproof.llm.line_dedup import drop_shared_lines
 from leakproof.llm.near_copies import near_copy_components
 from leakproof.llm.packing import pack_documents
 from leakproof.llm.quality import judge_quality, learn_quality
 from leakproof.llm.sharding import shard_by_bytes
+from leakproof.llm.simhash import simhash_components
 from leakproof.llm.token_files import read_token_files, write_token_files
 from leakproof.llm.topk import top_inner_products
 from leakproof.llm.toxicity import learn_lexicon, score_toxicity
@@ -100,3 +102,13 @@ def byte_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 largest integer inner products of every twentieth vector."""
     return top_inner_products(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def filter_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five text filters removes at each step of every order."""
+    return audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint and the group of near-equal ones it belongs to."""
+    return simhash_components(read_table(spark, data_dir, "documents"))
