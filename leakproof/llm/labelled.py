@@ -16,6 +16,11 @@ def added_schema(docs: DataFrame, added: dict[str, str]) -> T.StructType:
     return T.StructType(fields + more)
 
 
+def plain_names(docs: DataFrame, *kept: str) -> DataFrame:
+    """``docs`` with numbered columns but for ``text`` and ``kept``: no added name can clash."""
+    return docs.toDF(*(c if c in ("text", *kept) else f"c{k}" for k, c in enumerate(docs.columns)))
+
+
 def labelled_ids(labels: DataFrame, label: str, where: Column | None = None) -> DataFrame:
     """Return ``_id, _label`` of the rows with a ``label``; ``where`` restricts them by ``_id``."""
     rows = labels.select(F.col("doc_id").alias("_id"), F.col(label).cast("int").alias("_label"))
@@ -34,5 +39,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     chosen = [rows.where(F.col("_label") == y).orderBy(F.xxhash64("_id"), "_id")
               .limit(per_class) for y in (0, 1)]
     picked = chosen[0].unionAll(chosen[1]).groupBy("_id").agg(F.max("_label").alias("_label"))
-    return materialize(docs.join(F.broadcast(picked), docs["doc_id"] == picked["_id"])
-                       .select(F.col("_label").alias("label"), docs["text"]))
+    texts = docs.select(F.col("doc_id").alias("_doc"), "text")
+    return materialize(texts.join(F.broadcast(picked), F.col("_doc") == F.col("_id"))
+                       .select(F.col("_label").alias("label"), "text"))

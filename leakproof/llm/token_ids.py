@@ -12,15 +12,15 @@ from __future__ import annotations
 import json
 import os
 import re
-from functools import lru_cache
 
 import numpy as np
 from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from leakproof.llm.bpe import WHITE, byte_letters, chunks_of
+from leakproof.llm.words import worker_cache
 
-CACHE_CHUNKS = 1_000_000
+CACHE_CHUNKS = 500_000
 SPACED = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 # White space that makes a text need the full rule: any but single spaces and line ends.
 UNEVEN = re.compile(f"[{WHITE}](?<![ \\n])|[ \\n] | \\n")
@@ -160,7 +160,6 @@ class ChunkEncoder:
         return out
 
 
-@lru_cache(maxsize=1)
 def worker_encoder(definition: str) -> ChunkEncoder:
     """This worker process's encoder; the chunks it knows outlive a task."""
-    return ChunkEncoder(definition)
+    return worker_cache(ChunkEncoder, definition)

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leakproof.llm.labelled import added_schema, labelled_ids, labelled_sample
+from leakproof.llm.labelled import added_schema, labelled_ids, labelled_sample, plain_names
 
 PER_CLASS = 8_000
 MAX_TERMS = 50_000
@@ -273,5 +273,6 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, threshold: float = THRESHO
 
 def drop_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``."""
-    return score_texts(docs, lexicon, docs.columns).where(
-        F.col("_score") < threshold).select(*docs.columns)
+    rows = plain_names(docs)
+    return score_texts(rows, lexicon, rows.columns).where(
+        F.col("_score") < threshold).select(*rows.columns).toDF(*docs.columns)

@@ -8,12 +8,12 @@ windows (shingles) are combined from the word hashes with numpy.
 
 from __future__ import annotations
 
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 import xxhash
 
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 500_000
 _M1 = np.uint64(0xBF58476D1CE4E5B9)
 _M2 = np.uint64(0x94D049BB133111EB)
 
@@ -28,10 +28,17 @@ class WordHashes(dict):
         return value
 
 
-@cache
+@lru_cache(maxsize=1)
+def worker_cache(make: type, *settings):
+    """What this worker process has learned for one operator; it outlives a task.
+
+    A worker serves many operators in turn, so the next one's cache replaces it.
+    """
+    return make(*settings)
+
+
 def worker_hashes() -> WordHashes:
-    """The hashes that this worker process knows; they outlive a task."""
-    return WordHashes()
+    return worker_cache(WordHashes)
 
 
 def utf8(text: str | None) -> bytes:
