@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leakproof.llm.labelled import plain_names
 from leakproof.llm.line_dedup import drop_shared_lines
 from leakproof.llm.near_copies import near_copy_components
 from leakproof.llm.packing import pack_documents
@@ -32,9 +33,10 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def drop_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without the lines that several of them share."""
-    return drop_shared_lines(docs).select(
-        *(F.char_length("text").cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else c
-          for c in docs.columns))
+    rows = plain_names(docs, "doc_id")
+    return drop_shared_lines(rows).select(
+        *(F.char_length("text").cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else F.col(own).alias(c)
+          for own, c in zip(rows.columns, docs.columns)))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -43,10 +45,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     Rows are told apart by their place in the stored table, so that of repeated
     rows only one stays too.
     """
-    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    rows = plain_names(docs).withColumn("_row", F.monotonically_increasing_id())
     groups = near_copy_components(rows.select(F.col("_row").alias("doc_id"), "text"))
     first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_first"))
-    return rows.join(first, F.col("_row") == F.col("_first"), "left_semi").drop("_row")
+    return rows.join(first, F.col("_row") == F.col("_first"), "left_semi").drop("_row").toDF(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
