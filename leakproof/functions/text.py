@@ -39,6 +39,16 @@ def is_number_literal(c: str | Column) -> Column:
     return col_of(c).rlike(_NUMBER)
 
 
+def is_whole_literal(c: str | Column) -> Column:
+    """A number literal whose value is whole, judged by its digits and exponent."""
+    c = col_of(c)
+    digits = F.regexp_replace(F.regexp_extract(c, r"^[+-]?([0-9.]+)", 1), r"\.", "")
+    fraction = F.length(F.regexp_extract(c, r"\.([0-9]*)", 1))
+    exponent = F.coalesce(F.regexp_extract(c, r"[eE]([+-]?[0-9]+)", 1).try_cast("int"), F.lit(0))
+    solid = F.length(F.rtrim(digits, F.lit("0")))
+    return is_number_literal(c) & ((solid == 0) | (fraction - exponent <= F.length(digits) - solid))
+
+
 def is_hex64(c: str | Column) -> Column:
     """64 lower-case hexadecimal digits, nothing else."""
     return col_of(c).rlike(_HEX64)

@@ -540,7 +540,8 @@ def stage_lifecycle_check(ev: DataFrame) -> DataFrame:
         F.lag("operation").over(exp).alias("prev_op"),
         F.lag("status").over(same_op).alias("prev_same_status"),
         latest("dataset_audit").alias("audit_status"),
-        latest("baseline").alias("baseline_status"),
+        F.max((op == "dataset_audit") & (status == "completed")).over(before).alias("audited"),
+        F.max((op == "baseline") & (status == "completed")).over(before).alias("has_baseline"),
         F.max(F.when((op == "closeout") & (status != "pending"), 1).otherwise(0))
         .over(before).alias("closed"),
     )
@@ -551,8 +552,8 @@ def stage_lifecycle_check(ev: DataFrame) -> DataFrame:
          & ((F.col("prev_same_status") != "pending") | (status == "pending"))),
         ("unresolved_pending", (F.col("prev_status") == "pending") & (F.col("prev_op") != op)),
         ("prerequisite", _any([
-            (op == "baseline") & ~F.coalesce(audit == "completed", F.lit(False)),
-            (op == "evaluation") & ~F.coalesce(F.col("baseline_status") == "completed", F.lit(False)),
+            (op == "baseline") & ~F.coalesce("audited", F.lit(False)),
+            (op == "evaluation") & ~F.coalesce("has_baseline", F.lit(False)),
             (op == "closeout") & ~F.coalesce(audit.isin("completed", "failed", "skipped"), F.lit(False)),
             (op == "closeout") & (status == "completed")
             & ~F.coalesce(audit == "completed", F.lit(False)),

@@ -39,7 +39,8 @@ def manifest_problems(manifest: DataFrame, digests: DataFrame) -> DataFrame:
     ``manifest`` is ``(manifest_id, path, sha256)``; ``digests`` is the output
     of :func:`file_digests`.  A stored file belongs to a manifest when its first
     path part is the manifest id.  Result: ``(manifest_id, path, status,
-    expected_sha256, actual_sha256)`` with one row per path and status.
+    expected_sha256, actual_sha256)`` with one row per path, status and recorded
+    hash: entries that differ in their hash are reported one by one.
     """
     entries = manifest.select("manifest_id", "path", F.col("sha256").alias("expected_sha256"))
     stored = digests.select("path", F.col("sha256").alias("actual_sha256"))
@@ -58,9 +59,9 @@ def manifest_problems(manifest: DataFrame, digests: DataFrame) -> DataFrame:
         "manifest_id", "path", "expected_sha256", "actual_sha256",
         F.explode(F.filter(entry_status, lambda s: s.isNotNull())).alias("status"))
 
-    repeated = entries.groupBy("manifest_id", "path").agg(
-        F.count(F.lit(1)).alias("n"), F.min("expected_sha256").alias("expected_sha256")
-    ).where(F.col("n") > 1).join(stored, "path", "left").select(
+    listed = entries.groupBy("manifest_id", "path", "expected_sha256").agg(F.count(F.lit(1)).alias("n"))
+    often = listed.groupBy("manifest_id", "path").agg(F.sum("n").alias("n")).where("n > 1").drop("n")
+    repeated = listed.join(often, ["manifest_id", "path"]).join(stored, "path", "left").select(
         "manifest_id", "path", F.lit("duplicate").alias("status"),
         "expected_sha256", "actual_sha256")
 
@@ -73,12 +74,8 @@ def manifest_problems(manifest: DataFrame, digests: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("expected_sha256"), "actual_sha256")
 
     cols = ["manifest_id", "path", "status", "expected_sha256", "actual_sha256"]
-    # Repeated entries with different hashes give one row per status: keep
-    # the smallest recorded hash so the result is deterministic.
     return per_entry.select(cols).unionByName(repeated.select(cols)).unionByName(
-        unlisted.select(cols)).groupBy("manifest_id", "path", "status").agg(
-        F.min("expected_sha256").alias("expected_sha256"),
-        F.min("actual_sha256").alias("actual_sha256")).select(cols)
+        unlisted.select(cols)).distinct()
 
 
 LINEAGE_RELATIONSHIPS = ("exact_copy", "adapted")

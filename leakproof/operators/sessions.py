@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leakproof.functions.jsonenc import json_string_array
-from leakproof.functions.text import blank_to_null, is_blank, is_number_literal, strip_ws
+from leakproof.functions.text import blank_to_null, is_blank, is_number_literal, is_whole_literal, strip_ws
 from leakproof.spec import TableSpec
 
 
@@ -57,7 +57,7 @@ def _numeric(c: str, whole: bool) -> tuple[Column, Column]:
         # Through a decimal, since a double loses digits beyond 2**53.
         exact = text.try_cast("decimal(38,10)")
         number = exact.try_cast("long")
-        ok = blank | (literal & (number.cast("decimal(38,10)") == exact))
+        ok = blank | (is_whole_literal(text) & number.isNotNull())
         ok = F.coalesce(ok, F.lit(False))
         typed = F.when(~blank & ok, number)
     else:
@@ -66,8 +66,8 @@ def _numeric(c: str, whole: bool) -> tuple[Column, Column]:
     return typed, ~ok
 
 
-def typed_columns(spec: TableSpec) -> tuple[list[Column], list[tuple[str, Column]]]:
-    """Typed feature columns and the per-column failure flags."""
+def typed_columns(spec: TableSpec, labelled: bool = True) -> tuple[list[Column], list[tuple[str, Column]]]:
+    """Typed feature columns, and ``label`` if wanted, with the per-column failure flags."""
     typed, fails = [], []
     for c in spec.numeric:
         value, failed = _numeric(c, c in spec.count_columns)
@@ -75,20 +75,22 @@ def typed_columns(spec: TableSpec) -> tuple[list[Column], list[tuple[str, Column
         fails.append((c, failed))
     for c in spec.categorical:
         typed.append(blank_to_null(F.col(c)).alias(c))
-    label = target_label(spec)
-    fails.append((spec.target, label.isNull()))
-    typed.append(label.alias("label"))
+    if labelled:
+        label = target_label(spec)
+        fails.append((spec.target, label.isNull()))
+        typed.append(label.alias("label"))
     return typed, fails
 
 
-def typed_frame(sessions: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
+def typed_frame(sessions: DataFrame, spec: TableSpec, labelled: bool = True) -> tuple[DataFrame, DataFrame]:
     """Typed rows that cast cleanly, and a quarantine of (key, column, value).
 
     Numeric text must be a plain decimal literal after trimming white space;
     count columns accept a whole value such as ``12.0`` or ``1e3``.  The label
-    is true only for the exact positive text.
+    is true only for the exact positive text; without ``labelled`` the target is
+    neither read nor returned.
     """
-    typed, fails = typed_columns(spec)
+    typed, fails = typed_columns(spec, labelled)
     flagged = sessions.select(
         spec.key, *typed,
         F.array(*[F.when(f, F.struct(F.lit(c).alias("column"), F.col(c).alias("value")))

@@ -30,19 +30,17 @@ rows AS (
   SELECT manifest_id, path, 'bad_hash', sha256, NULL FROM file_manifest
   WHERE NOT regexp_full_match(sha256, '[0-9a-f]{{64}}')
   UNION ALL
-  SELECT manifest_id, path, 'duplicate', min(sha256), NULL FROM file_manifest
-  GROUP BY manifest_id, path HAVING count(*) > 1
+  SELECT manifest_id, path, 'duplicate', sha256, NULL FROM file_manifest
+  QUALIFY count(*) OVER (PARTITION BY manifest_id, path) > 1
   UNION ALL
   SELECT split_part(d.path, '/', 1), d.path, 'unlisted', NULL, d.sha256 FROM d
   WHERE split_part(d.path, '/', 1) IN (SELECT manifest_id FROM ids)
     AND NOT EXISTS (SELECT 1 FROM file_manifest m
                     WHERE m.manifest_id = split_part(d.path, '/', 1) AND m.path = d.path)
 )
-SELECT r.manifest_id, r.path, r.status, min(r.e) AS expected_sha256,
-       coalesce(min(r.a), min(d.sha256) FILTER (WHERE r.status IN ('bad_path', 'bad_hash', 'duplicate')))
-         AS actual_sha256
+SELECT DISTINCT r.manifest_id, r.path, r.status, r.e AS expected_sha256,
+       CASE WHEN r.status <> 'missing' THEN d.sha256 END AS actual_sha256
 FROM rows r LEFT JOIN d ON d.path = r.path
-GROUP BY r.manifest_id, r.path, r.status
 """
 
 MANIFEST_LINEAGE_SQL = f"""

@@ -8,7 +8,9 @@ assignment.  Every statistic and model of fold ``f`` sees only rows with
 
 from __future__ import annotations
 
-from pyspark.ml.functions import vector_to_array
+from collections.abc import Callable
+
+from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from leakproof.operators import metrics as M
 from leakproof.operators import models as MD
 from leakproof.operators import sessions as S
 from leakproof.operators.membership import attach_membership_frame
+from leakproof.operators.stored_model import fit_and_store, score_with_stored
 from leakproof.plans import sessions as P
 from leakproof.spec import DEFAULT_THRESHOLD, SESSION_SPEC
 from leakproof.workspace import fresh_path, materialize
@@ -187,42 +190,53 @@ _HOLDOUT_SCHEMA = (
     "average_precision double, roc_auc double")
 
 
+def freeze_usable_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, bool]:
+    """Split the sessions a model can use; return them, their membership and the verdict.
+
+    Sessions with a value that does not cast, or in a group of equal features with
+    both labels, are left out and written with the reason.  The split of the others
+    is stored with its audit record, and both are checked against the rows again.
+    """
+    sessions = P.load_sessions(spark, data_dir)
+    typed, failing = S.typed_frame(sessions, SPEC)
+    grouped = materialize(S.grouped_sessions(sessions, SPEC).join(typed.select(KEY), KEY, "left_semi"))
+    left_out = materialize(P.left_out_sessions(grouped).select(KEY, "reason").unionByName(
+        failing.select(KEY, F.lit("value_does_not_cast").alias("reason")).distinct()))
+    left_out.write.parquet(fresh_path(spark, "holdout_left_out"))
+    usable = materialize(sessions.join(left_out.select(KEY), KEY, "left_anti").select(*sessions.columns))
+    path = fresh_path(spark, "holdout_membership")
+    P.freeze_split(usable, path)
+    membership = spark.read.parquet(path)
+    checks = P.split_checks(usable, membership, spark.read.json(path + "_audit"))
+    checks = materialize(checks)
+    checks.write.parquet(fresh_path(spark, "holdout_split_checks"))
+    return usable, membership, checks.where(~F.col("ok")).isEmpty()
+
+
+def forest_fit(settings: MD.ForestSettings) -> Callable[[DataFrame], Model]:
+    return lambda rows: MD.forest_model(rows, settings, KEY)
+
+
 def holdout_evaluation(spark: SparkSession, data_dir: str,
                        forest: MD.ForestSettings = MD.ForestSettings(),
-                       verify: bool = True, membership: DataFrame | None = None) -> DataFrame:
-    """Verify the frozen split, fit once on train, score test once, by slice.
+                       membership: DataFrame | None = None) -> DataFrame:
+    """Freeze and verify a split, fit once on train, score test once, by slice.
 
     If any frozen-split check fails the job stops: nothing is fitted and the
-    result is empty.  ``membership`` defaults to the stored table.
+    result is empty.  A caller that has verified its own ``membership`` can pass it.
     """
-    sessions = P.load_sessions(spark, data_dir)
     if membership is None:
-        membership = P.load_membership(spark, data_dir)
-    if verify:
-        report = P.audit_report(sessions, membership)
-        checks = P.split_checks(sessions, membership, report, current=report)
-        checks.write.parquet(fresh_path(spark, "holdout_split_checks"))
-        if checks.where(~F.col("ok")).count() > 0:
+        sessions, membership, verified = freeze_usable_rows(spark, data_dir)
+        if not verified:
             return spark.createDataFrame([], _HOLDOUT_SCHEMA)
-    sides = attach_membership_frame(sessions, membership, KEY)
+    else:
+        sessions = P.load_sessions(spark, data_dir)
     typed, _ = S.typed_frame(sessions, SPEC)
-    rows = typed.join(sides, KEY)
-    # A single fit on all train rows: train rows are "fold 1", test rows "fold 0",
-    # and the statistics of "fold 0" are those of the train rows only.
-    both = materialize(rows.where(F.col("split").isin("train", "test")).withColumn(
-        "fold", F.when(F.col("split") == "train", 1).otherwise(0)))
-    prep = FE.FoldPreprocessor.fit(both.where(F.col("fold") == 1), SPEC.numeric,
-                                   SPEC.categorical, 2, fit_folds=[0])
-    fit_rows = both.where(F.col("fold") == 1).select(
-        KEY, F.col("label").cast("double").alias("y"), prep.vector(0).alias("features")).persist()
-    model = MD.forest_model(fit_rows, forest, KEY)
-    test = both.where(F.col("fold") == 0)
-    scored = model.transform(test.select(
-        KEY, "label", *SPEC.slices, prep.vector(0).alias("features")))
-    scored = materialize(scored.select(
-        KEY, "label", *SPEC.slices,
-        F.element_at(vector_to_array("probability"), 2).alias("score")))
-    fit_rows.unpersist()
+    rows = materialize(typed.join(attach_membership_frame(sessions, membership, KEY), KEY))
+    path = fresh_path(spark, "holdout_model")
+    fit_and_store(rows.where("split = 'train'"), SPEC.numeric, SPEC.categorical, forest_fit(forest), path)
+    scored = materialize(score_with_stored(
+        rows.where("split = 'test'"), SPEC.numeric, SPEC.categorical, path).select(KEY, "label", *SPEC.slices, "score"))
     long = scored.select(
         "label", "score",
         F.explode(F.array(
@@ -266,3 +280,30 @@ def threshold_analysis_run(spark: SparkSession, data_dir: str,
     points = M.operating_points(curve, hist, keys)
     points.write.parquet(base + "/points")
     return points.drop("model")
+
+
+def score_new_sessions(spark: SparkSession, data_dir: str,
+                       forest: MD.ForestSettings = MD.ForestSettings()) -> DataFrame:
+    """Score the sessions that the frozen split doesn't know, and flag likely purchases.
+
+    The forest is fitted on all frozen training rows and stored; the threshold is
+    the one with the best F2 on their out-of-fold scores.  A new session's target is
+    never read: it may not have one yet.  New sessions whose features don't cast are
+    written to a quarantine table, and the scores beside the stored model.
+    """
+    train = training_rows(spark, data_dir)
+    scores = materialize(MD.forest_scores(train, preprocessor(train), KEY, K, forest)
+                         .withColumn("model", F.lit("random_forest")))
+    hist = materialize(M.score_histogram(scores, ["model"]))
+    threshold = M.best_fbeta(M.score_curve(hist, ["model"]), hist, ["model"]).first()["threshold"]
+
+    path = fresh_path(spark, "new_session_scores")
+    fit_and_store(train, SPEC.numeric, SPEC.categorical, forest_fit(forest), f"{path}/fitted")
+    sessions = P.load_sessions(spark, data_dir)
+    new = attach_membership_frame(sessions, P.load_membership(spark, data_dir), KEY).where("split = 'missing'")
+    typed, failing = S.typed_frame(sessions.join(new.select(KEY), KEY, "left_semi"), SPEC, labelled=False)
+    failing.write.parquet(f"{path}/quarantine")
+    score_with_stored(typed, SPEC.numeric, SPEC.categorical, f"{path}/fitted").select(
+        KEY, "score", F.lit(threshold).cast("double").alias("threshold"),
+        (F.col("score") >= threshold).alias("flagged")).write.parquet(f"{path}/scores")
+    return spark.read.parquet(f"{path}/scores")

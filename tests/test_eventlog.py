@@ -235,6 +235,14 @@ def test_stage_lifecycle(spark):
     assert not missed, missed
 
 
+def test_a_later_failure_does_not_undo_a_completed_stage(spark):
+    # Made-up experiments whose audit or baseline fails after it was completed.
+    audit = [event(1, "dataset_audit"), event(2, "dataset_audit", "failed"), event(3, "baseline")]
+    baseline = [event(1, "dataset_audit"), event(2, "baseline"), event(3, "baseline", "failed"), event(4, "evaluation")]
+    got = audit_logs(spark, {"a": dumps(audit), "b": dumps(baseline)})
+    assert not [rule for rows in got.values() for _, rule in rows if rule == "prerequisite"]
+
+
 def test_experiments_are_independent(spark):
     a = clean_experiment()
     b = [event(10 + i, e["operation"], experiment="exp-2") for i, e in enumerate(clean_experiment())]

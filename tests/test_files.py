@@ -13,7 +13,7 @@ from tests.conftest import assert_same_rows, duck
 
 CASES = [
     ("file_digests", file_sql.FILE_DIGESTS_SQL, ["path"]),
-    ("manifest_verify", file_sql.MANIFEST_VERIFY_SQL, ["manifest_id", "path", "status"]),
+    ("manifest_verify", file_sql.MANIFEST_VERIFY_SQL, ["manifest_id", "path", "status", "expected_sha256"]),
     ("manifest_lineage", file_sql.MANIFEST_LINEAGE_SQL, ["target_path", "core_path", "problem"]),
 ]
 
@@ -49,6 +49,17 @@ def test_manifest_statuses(spark):
     }
 
 
+def test_entries_with_different_hashes_are_reported_one_by_one(spark):
+    # A made-up file that a manifest lists three times.
+    stored = spark.createDataFrame([("w/a", bytearray(b"x"))], "path string, content binary")
+    one, two = "1" * 64, "2" * 64
+    manifest = spark.createDataFrame([("w", "w/a", one), ("w", "w/a", two), ("w", "w/a", two)],
+                                     "manifest_id string, path string, sha256 string")
+    got = sorted((r["status"], r["expected_sha256"]) for r in FI.manifest_problems(
+        manifest, FI.file_digests(stored)).collect())
+    assert got == [("changed", one), ("changed", two), ("duplicate", one), ("duplicate", two)]
+
+
 def test_artifact_crosscheck_statuses(spark):
     good = hashlib.sha256(b"x").hexdigest()
     stored = FI.file_digests(spark.createDataFrame(
