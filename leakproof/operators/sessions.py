@@ -46,7 +46,7 @@ def feature_boundary(sessions: DataFrame, spec: TableSpec) -> DataFrame:
     return sessions.select(spec.key, *spec.features)
 
 
-def _numeric(c: str, whole: bool) -> tuple[Column, Column]:
+def numeric_cell(c: str, whole: bool) -> tuple[Column, Column]:
     """(typed value, failed) of a numeric text column under the strict rule."""
     raw = F.col(c)
     text = strip_ws(raw)
@@ -70,7 +70,7 @@ def typed_columns(spec: TableSpec, labelled: bool = True) -> tuple[list[Column],
     """Typed feature columns, and ``label`` if wanted, with the per-column failure flags."""
     typed, fails = [], []
     for c in spec.numeric:
-        value, failed = _numeric(c, c in spec.count_columns)
+        value, failed = numeric_cell(c, c in spec.count_columns)
         typed.append(value.alias(c))
         fails.append((c, failed))
     for c in spec.categorical:

@@ -58,3 +58,28 @@ def run_event_admission(spark: SparkSession, data_dir: str,
     events.where(F.col("seq") < batch_start).unionByName(accepted).write.parquet(
         fresh_path(spark, "run_events_admitted"))
     return verdict
+
+
+def worker_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the runs of each worker model end, per task type.
+
+    Only runs with a start and no order violation count; the model and task are
+    those of the start.  Runs without a valid time are left out of the median only.
+    """
+    events = load_run_events(spark, data_dir)
+    kind = F.col("event_type")
+    runs = events.groupBy("agent_run_id").agg(
+        F.min_by(F.when(kind == "started", F.struct("requested_model", "task_type")),
+                 F.when(kind == "started", F.col("seq"))).alias("start"),
+        F.max(F.when(kind.isin(*RL.TERMINAL), kind)).alias("end"),
+        F.max(F.when(kind == "reviewed", F.coalesce("supervisor_decision", F.lit("")))).alias("review"))
+    broken = RL.lifecycle_rules(events).select("agent_run_id").distinct()
+    times = RL.durations(events).where(kind.isin(*RL.TERMINAL)).select("agent_run_id", "duration_seconds")
+    sound = runs.where("start is not null").join(broken, "agent_run_id", "left_anti").join(times, "agent_run_id", "left")
+    ended = lambda end: F.count_if(F.col("end") == end)
+    return sound.groupBy("start.requested_model", "start.task_type").agg(
+        F.count(F.lit(1)).alias("n_runs"), *(ended(end).alias(f"n_{end}") for end in RL.TERMINAL),
+        F.count_if(F.col("end").isNull()).alias("n_open"),
+        F.count_if(F.col("end").isNotNull() & F.col("review").isNull()).alias("n_unreviewed"),
+        F.count_if(F.col("review") == "accept").alias("n_accepted"),
+        F.percentile("duration_seconds", 0.5).alias("median_seconds"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leakproof.functions.frames import join_null_safe
+from leakproof.operators import calibration as C
 from leakproof.operators import evaluation as E
 from leakproof.operators import metrics as M
 from leakproof.operators.membership import attach_membership_frame
@@ -228,3 +229,15 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     out = E.binned_ranking(materialize(M.clean_scores(load_scores(spark, data_dir))), SET_KEYS)
     return out.select(*SET_KEYS, F.col("roc_auc").alias("approx_roc_auc"),
                       F.col("average_precision").alias("approx_average_precision"))
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far out-of-fold scores are from probabilities, before and after recalibration.
+
+    The calibrated score of every scored row is written to a table.
+    """
+    clean = materialize(_oof(M.clean_scores(load_scores(spark, data_dir))).where(F.col("fold").isNotNull()))
+    fitted = C.calibrate_out_of_fold(clean, OOF_KEYS)
+    clean.join(fitted.select(*FOLD_KEYS, "score", "calibrated"), [*FOLD_KEYS, "score"]).select(
+        *FOLD_KEYS, "session_id", "label", "score", "calibrated").write.parquet(fresh_path(spark, "calibrated_scores"))
+    return C.calibration_errors(fitted, OOF_KEYS)

@@ -8,15 +8,18 @@ folder ``data_dir`` holds ``web_sessions`` and ``frozen_membership``.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leakproof.operators import audit as A
+from leakproof.operators import metrics as M
 from leakproof.operators import sessions as S
 from leakproof.operators import splits as SP
 from leakproof.operators.membership import (
     MEMBER_KEY, attach_membership_frame, membership_coverage as coverage_rows)
+from leakproof.sources.keyless_csv import read_keyless_csv
 from leakproof.spec import SESSION_SPEC, TableSpec
 from leakproof.workspace import fresh_path, materialize, read_table
 
@@ -315,6 +318,69 @@ def audit_and_freeze_split(spark: SparkSession, data_dir: str, on_invalid: str =
                         SPEC, on_invalid, on_conflict)
 
 
+def keyless_export_freeze(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Key a CSV export by file position and freeze its holdout split as CSV.
+
+    Rows with an undeclared target, or in a group of equal features with both
+    labels, are left out of the split and written with the reason.
+    """
+    spec = replace(SPEC, key=MEMBER_KEY, columns=(MEMBER_KEY, *SPEC.export_columns))
+    base = fresh_path(spark, "keyless_export")
+    read_keyless_csv(spark, csv_path, spec.export_columns, spec.key).write.parquet(f"{base}/rows")
+    rows = spark.read.parquet(f"{base}/rows")
+    grouped = materialize(S.grouped_sessions(rows, spec))
+    labelled = F.col("target_label").isNotNull()
+    left_out_sessions(grouped.where(labelled), spec.key).select(spec.key, "reason").unionByName(
+        grouped.where(~labelled).select(spec.key, F.lit("undeclared_target").alias("reason"))).write.parquet(
+        f"{base}/left_out")
+    frozen = freeze_split(rows, f"{base}/membership", spec, "drop", "drop")
+    frozen.select("split", spec.key, "row_sha256").orderBy(F.desc("split"), spec.key).write.option(
+        "header", "true").csv(f"{base}/membership_csv")
+    return spark.read.option("header", "true").schema(
+        f"split string, {spec.key} long, row_sha256 string").csv(f"{base}/membership_csv").select(
+        spec.key, "split", "row_sha256")
+
+
+# --- columns -----------------------------------------------------------------
+
+def column_separation(sessions: DataFrame, spec: TableSpec) -> DataFrame:
+    """How well each column alone ranks positive above negative rows.
+
+    Numbers rank as they are, categories by their share of positives.  All columns
+    are counted in one pass, as one row per column and distinct value.
+    """
+    numeric = [c for c in spec.export_columns if c in spec.numeric + spec.prohibited]
+    categorical = [c for c in spec.export_columns if c in spec.categorical]
+    number = lambda c: S.numeric_cell(c, c in spec.count_columns)[0].cast("double")
+    none = lambda kind: F.lit(None).cast(kind)
+    cells = [F.struct(F.lit(c).alias("column_name"), number(c).alias("number"), none("string").alias("category"))
+             for c in numeric]
+    cells += [F.struct(F.lit(c).alias("column_name"), none("double").alias("number"), S.blank_to_null(c).alias("category"))
+              for c in categorical]
+    values = sessions.withColumn("label", S.target_label(spec)).where("label is not null").select(
+        "label", F.explode(F.array(*cells)).alias("cell")).select("label", "cell.*").where(
+        "number is not null or category is not null")
+    counts = values.groupBy("column_name", "number", "category").agg(
+        F.count_if("label").alias("pos"), F.count_if(~F.col("label")).alias("neg"))
+    hist = materialize(counts.groupBy("column_name", F.coalesce(
+        "number", F.col("pos") / (F.col("pos") + F.col("neg"))).alias("score")).agg(
+        F.sum("pos").alias("pos"), F.sum("neg").alias("neg")))
+    sizes = hist.groupBy("column_name").agg(
+        F.sum(F.col("pos") + F.col("neg")).alias("n_rows"), F.sum("pos").alias("n_positive"))
+    auc = M.ranking_metrics(M.score_curve(hist, ["column_name"]), ["column_name"]).select("column_name", "roc_auc")
+    every = sessions.sparkSession.createDataFrame([(c,) for c in numeric + categorical], "column_name string")
+    both = F.col("n_positive").between(1, F.col("n_rows") - 1)
+    return every.join(sizes, "column_name", "left").join(auc, "column_name", "left").select(
+        "column_name", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("n_rows", "n_positive")),
+        F.when(both, F.col("roc_auc")).alias("roc_auc"),
+        F.when(both, F.greatest("roc_auc", 1 - F.col("roc_auc"))).alias("separation"))
+
+
+def target_leakage_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Separation of purchases by every export column, prohibited ones included."""
+    return column_separation(load_sessions(spark, data_dir), SPEC)
+
+
 # --- folds -------------------------------------------------------------------
 
 def train_groups(spark: SparkSession, data_dir: str,
@@ -325,12 +391,12 @@ def train_groups(spark: SparkSession, data_dir: str,
         SPEC.key, "group_id", "target_label")
 
 
-def left_out_sessions(rows: DataFrame) -> DataFrame:
+def left_out_sessions(rows: DataFrame, key: str = SPEC.key) -> DataFrame:
     """The sessions of groups that hold both labels, with the reason."""
     mixed = rows.groupBy("group_id").agg(
         F.countDistinct("target_label").alias("labels")).where("labels > 1")
     return rows.join(mixed, "group_id", "left_semi").select(
-        SPEC.key, "group_id", F.lit("group_holds_both_labels").alias("reason"))
+        key, "group_id", F.lit("group_holds_both_labels").alias("reason"))
 
 
 def fold_assignment(spark: SparkSession, data_dir: str, on_conflict: str = "raise",

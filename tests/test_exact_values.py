@@ -23,7 +23,7 @@ def test_scale_of_constant_and_large_values(spark):
 def test_whole_numbers_keep_all_digits(spark):
     texts = ["9007199254740993", "12.0", "1e3", "1.5", "n/a", " ", "7",
              "1.00000000001", "10e-1", "15e-1", "-0.0", "1.25e2", "1e40", "+.5e1"]
-    typed, failed = sessions._numeric("v", True)
+    typed, failed = sessions.numeric_cell("v", True)
     rows = spark.createDataFrame([(t,) for t in texts], "v string").select(typed, failed).collect()
     assert [r[0] for r in rows] == [9007199254740993, 12, 1000, None, None, None, 7,
                                      None, 1, None, 0, 125, None, 5]
