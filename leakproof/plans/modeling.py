@@ -190,29 +190,6 @@ _HOLDOUT_SCHEMA = (
     "average_precision double, roc_auc double")
 
 
-def freeze_usable_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, bool]:
-    """Split the sessions a model can use; return them, their membership and the verdict.
-
-    Sessions with a value that does not cast, or in a group of equal features with
-    both labels, are left out and written with the reason.  The split of the others
-    is stored with its audit record, and both are checked against the rows again.
-    """
-    sessions = P.load_sessions(spark, data_dir)
-    typed, failing = S.typed_frame(sessions, SPEC)
-    grouped = materialize(S.grouped_sessions(sessions, SPEC).join(typed.select(KEY), KEY, "left_semi"))
-    left_out = materialize(P.left_out_sessions(grouped).select(KEY, "reason").unionByName(
-        failing.select(KEY, F.lit("value_does_not_cast").alias("reason")).distinct()))
-    left_out.write.parquet(fresh_path(spark, "holdout_left_out"))
-    usable = materialize(sessions.join(left_out.select(KEY), KEY, "left_anti").select(*sessions.columns))
-    path = fresh_path(spark, "holdout_membership")
-    P.freeze_split(usable, path)
-    membership = spark.read.parquet(path)
-    checks = P.split_checks(usable, membership, spark.read.json(path + "_audit"))
-    checks = materialize(checks)
-    checks.write.parquet(fresh_path(spark, "holdout_split_checks"))
-    return usable, membership, checks.where(~F.col("ok")).isEmpty()
-
-
 def forest_fit(settings: MD.ForestSettings) -> Callable[[DataFrame], Model]:
     return lambda rows: MD.forest_model(rows, settings, KEY)
 
@@ -226,7 +203,7 @@ def holdout_evaluation(spark: SparkSession, data_dir: str,
     result is empty.  A caller that has verified its own ``membership`` can pass it.
     """
     if membership is None:
-        sessions, membership, verified = freeze_usable_rows(spark, data_dir)
+        sessions, membership, verified = P.freeze_usable_rows(P.load_sessions(spark, data_dir), SPEC)
         if not verified:
             return spark.createDataFrame([], _HOLDOUT_SCHEMA)
     else:

@@ -13,6 +13,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leakproof.functions.frames import require_empty
 from leakproof.operators import audit as A
 from leakproof.operators import metrics as M
 from leakproof.operators import sessions as S
@@ -318,6 +319,40 @@ def audit_and_freeze_split(spark: SparkSession, data_dir: str, on_invalid: str =
                         SPEC, on_invalid, on_conflict)
 
 
+def freeze_usable_rows(table: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame, bool]:
+    """Split the rows a model can use; return them, their membership and the verdict.
+
+    Rows with a value that does not cast, or in a group of equal features with both
+    labels, are left out and written with the reason.  The split of the others is
+    stored with its audit record, and both are checked against the rows again.
+    """
+    spark, key = table.sparkSession, spec.key
+    typed, failing = S.typed_frame(table, spec)
+    grouped = materialize(S.grouped_sessions(table, spec).join(typed.select(key), key, "left_semi"))
+    left_out = materialize(left_out_sessions(grouped, key).select(key, "reason").unionByName(
+        failing.select(key, F.lit("value_does_not_cast").alias("reason")).distinct()))
+    left_out.write.parquet(fresh_path(spark, "split_left_out"))
+    usable = materialize(table.join(left_out.select(key), key, "left_anti").select(*table.columns))
+    path = fresh_path(spark, "membership")
+    freeze_split(usable, path, spec)
+    membership = spark.read.parquet(path)
+    checks = materialize(split_checks(usable, membership, spark.read.json(path + "_audit"), spec))
+    checks.write.parquet(fresh_path(spark, "split_checks"))
+    return usable, membership, checks.where(~F.col("ok")).isEmpty()
+
+
+def folded_train_rows(table: DataFrame, membership: DataFrame, spec: TableSpec) -> DataFrame:
+    """Typed train rows of a frozen split with their fold, after checking the folds."""
+    sides = attach_membership_frame(table, membership, spec.key)
+    grouped = materialize(S.grouped_sessions(table, spec).join(sides, spec.key))
+    train = grouped.where("split = 'train'").select(spec.key, "group_id", "target_label")
+    folds = materialize(SP.stratified_group_kfold(train, spec.key, spec.folds, spec.seed, "raise"))
+    # A small table can leave a fold without a class; its metrics are null then.
+    checks = SP.fold_checks(folds, grouped, spec.key, spec.folds)
+    require_empty(checks.where(~F.col("ok") & ~F.col("check").isin("empty_fold", "one_class_fold")), "fold validation")
+    return materialize(folds.join(S.typed_frame(table, spec)[0], spec.key))
+
+
 def keyless_export_freeze(spark: SparkSession, csv_path: str) -> DataFrame:
     """Key a CSV export by file position and freeze its holdout split as CSV.
 
