@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leakproof.functions.digest import ordered_line_digest
+from leakproof.functions.digest import line_pieces, piece_digests
 from leakproof.functions.frames import count_if
 from leakproof.functions.text import is_blank
 from leakproof.spec import TableSpec
@@ -117,31 +117,17 @@ def split_class_counts(labelled: DataFrame) -> DataFrame:
 def split_fingerprint(membership: DataFrame, sides: tuple[str, ...] = ("train", "test")) -> DataFrame:
     """One SHA-256 per side over ``index,row_sha256`` lines sorted by index, hash.
 
-    The digest is a single chained hash over the ordered text, which no hash
-    split can reproduce, so each side is streamed in order through one task
-    (constant memory, Arrow batches) after a sort.  Only the digest leaves the
-    task.
+    All executors sort the rows and write the text of their own range.  A digest
+    needs the whole text in order, so one task per side reads the finished pieces,
+    one at a time, and does nothing but hash them.
     """
-    parts = []
-    for side in sides:
-        rows = membership.where(F.col("split") == side).select(
-            "split", "source_row_index", "row_sha256")
-        ordered = rows.repartition(1).sortWithinPartitions("source_row_index", "row_sha256")
-        digest = ordered.mapInPandas(
-            ordered_line_digest, "split string, n_rows long, fingerprint string")
-        empty_digest = hashlib.sha256(b"").hexdigest()
-        parts.append(digest.unionByName(
-            membership.sparkSession.createDataFrame(
-                [(side, 0, empty_digest)], "split string, n_rows long, fingerprint string")
-        ).groupBy("split").agg(
-            F.max("n_rows").alias("n_rows"),
-            F.max_by("fingerprint", "n_rows").alias("fingerprint"),
-        ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def window_first(partition: list[str], order: list[str]):
-    return Window.partitionBy(*partition).orderBy(*order)
+    order = ["split", "source_row_index", "row_sha256"]
+    ordered = membership.where(F.col("split").isin(*sides)).select(*order).repartitionByRange(
+        *order).sortWithinPartitions(*order).withColumn("part", F.spark_partition_id())
+    pieces = ordered.mapInArrow(line_pieces, "split string, part int, piece int, n_rows long, text binary")
+    digests = pieces.repartition("split").sortWithinPartitions("split", "part", "piece").mapInArrow(
+        piece_digests, "split string, n_rows long, fingerprint string")
+    every = membership.sparkSession.createDataFrame([(side,) for side in sides], "split string")
+    return every.join(digests, "split", "left").select(
+        "split", F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
+        F.coalesce("fingerprint", F.lit(hashlib.sha256(b"").hexdigest())).alias("fingerprint"))
