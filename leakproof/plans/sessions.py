@@ -378,23 +378,29 @@ def keyless_export_freeze(spark: SparkSession, csv_path: str) -> DataFrame:
 
 # --- columns -----------------------------------------------------------------
 
+def column_values(sessions: DataFrame, spec: TableSpec, columns: tuple[str, ...], keep: str) -> DataFrame:
+    """``keep, column_name, number, category``: one row per session and column.
+
+    Cells read as in the typed frame, each by itself; one that is blank or does not
+    cast has neither value.
+    """
+    none = lambda kind: F.lit(None).cast(kind)
+    number = lambda c: none("double") if c in spec.categorical else S.numeric_cell(c, c in spec.count_columns)[0].cast("double")
+    category = lambda c: S.blank_to_null(c) if c in spec.categorical else none("string")
+    cells = [F.struct(F.lit(c).alias("column_name"), number(c).alias("number"), category(c).alias("category"))
+             for c in columns]
+    return sessions.select(keep, F.explode(F.array(*cells)).alias("cell")).select(keep, "cell.*")
+
+
 def column_separation(sessions: DataFrame, spec: TableSpec) -> DataFrame:
     """How well each column alone ranks positive above negative rows.
 
     Numbers rank as they are, categories by their share of positives.  All columns
     are counted in one pass, as one row per column and distinct value.
     """
-    numeric = [c for c in spec.export_columns if c in spec.numeric + spec.prohibited]
-    categorical = [c for c in spec.export_columns if c in spec.categorical]
-    number = lambda c: S.numeric_cell(c, c in spec.count_columns)[0].cast("double")
-    none = lambda kind: F.lit(None).cast(kind)
-    cells = [F.struct(F.lit(c).alias("column_name"), number(c).alias("number"), none("string").alias("category"))
-             for c in numeric]
-    cells += [F.struct(F.lit(c).alias("column_name"), none("double").alias("number"), S.blank_to_null(c).alias("category"))
-              for c in categorical]
-    values = sessions.withColumn("label", S.target_label(spec)).where("label is not null").select(
-        "label", F.explode(F.array(*cells)).alias("cell")).select("label", "cell.*").where(
-        "number is not null or category is not null")
+    columns = tuple(c for c in spec.export_columns if c in spec.features + spec.prohibited)
+    labelled = sessions.withColumn("label", S.target_label(spec)).where("label is not null")
+    values = column_values(labelled, spec, columns, "label").where("number is not null or category is not null")
     counts = values.groupBy("column_name", "number", "category").agg(
         F.count_if("label").alias("pos"), F.count_if(~F.col("label")).alias("neg"))
     hist = materialize(counts.groupBy("column_name", F.coalesce(
@@ -403,7 +409,7 @@ def column_separation(sessions: DataFrame, spec: TableSpec) -> DataFrame:
     sizes = hist.groupBy("column_name").agg(
         F.sum(F.col("pos") + F.col("neg")).alias("n_rows"), F.sum("pos").alias("n_positive"))
     auc = M.ranking_metrics(M.score_curve(hist, ["column_name"]), ["column_name"]).select("column_name", "roc_auc")
-    every = sessions.sparkSession.createDataFrame([(c,) for c in numeric + categorical], "column_name string")
+    every = sessions.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
     both = F.col("n_positive").between(1, F.col("n_rows") - 1)
     return every.join(sizes, "column_name", "left").join(auc, "column_name", "left").select(
         "column_name", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("n_rows", "n_positive")),

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from leakproof.operators import calibration as C
-from leakproof.plans import logs, runs, sessions
+from leakproof.plans import logs, runs, screens, sessions
 from leakproof.spec import SESSION_SPEC
 from tests.conftest import duck
 from tests.test_eventlog import clean_experiment, dumps, event
@@ -84,6 +84,53 @@ def test_columns_are_ranked_like_all_pairs(spark):
     assert got["PageValues"]["separation"] == 1.0 and got["Region"]["separation"] == 0.5
 
 
+def small_sessions(spark, n):
+    """Made-up sessions on all sides of a split, most features equal."""
+    rng = random.Random(7)
+    rows = []
+    for k in range(n):
+        row = dict.fromkeys(SESSION_SPEC.export_columns, "1")
+        for column, values in (("Month", ["May", "may", None, ""]), ("Administrative", ["1", "2", "n/a", "12"]), ("Browser", "12"),
+                               ("Revenue", ["TRUE", "FALSE", None]), ("PageValues", "123")):
+            row[column] = rng.choice(values)
+        rows.append((k, rng.choice(["train", "train", "test", "missing", "conflict"]), *row.values()))
+    schema = "session_id long, split string, " + ", ".join(f"{c} string" for c in SESSION_SPEC.export_columns)
+    return [dict(zip(["session_id", "split", *SESSION_SPEC.export_columns], r)) for r in rows], spark.createDataFrame(rows, schema)
+
+
+def test_near_twins_equal_all_pairs(spark):
+    rows, frame = small_sessions(spark, 90)
+    want = defaultdict(lambda: [0, 0])
+    for a in (r for r in rows if r["split"] == "test"):
+        for b in (r for r in rows if r["split"] == "train"):
+            apart = [c for c in SESSION_SPEC.features if a[c] != b[c]]
+            if len(apart) == 1:
+                want[a["session_id"], apart[0]][0] += 1
+                want[a["session_id"], apart[0]][1] += a["Revenue"] == b["Revenue"]
+    got = {(r["session_id"], r["column_name"]): [r["n_twins"], r["n_same_label"]]
+           for r in screens.near_twins(frame, SESSION_SPEC).collect()}
+    assert got == dict(want) and len(got) > 10
+
+
+def test_drift_equals_the_plain_distances(spark):
+    rows, frame = small_sessions(spark, 150)
+    got = {r["column_name"]: r for r in screens.column_drift(frame, SESSION_SPEC).collect()}
+    assert set(got) == set(SESSION_SPEC.features)
+    for column, r in got.items():
+        sides = [[row[column] for row in rows if row["split"] == s] for s in ("train", "missing")]
+        own = [[v.strip() for v in side if v and v.strip() and v != "n/a"] for side in sides]
+        assert [r["n_train"], r["n_new"]] == [len(v) for v in own]
+        for gap, side, left in zip((r["gap_train"], r["gap_new"]), sides, own):
+            assert abs(gap - (1 - len(left) / len(side))) < 1e-12
+        values = set(own[0] + own[1])
+        if column in SESSION_SPEC.categorical:
+            distance = sum(abs(own[0].count(v) / len(own[0]) - own[1].count(v) / len(own[1])) for v in values) / 2
+        else:
+            below = lambda side, x: np.mean([float(v) <= float(x) for v in side])
+            distance = max(abs(below(own[0], x) - below(own[1], x)) for x in values)
+        assert abs(r["distance"] - distance) < 1e-12
+
+
 def test_leaderboard_ranks_valid_results_of_each_log(spark, tmp_path):
     # Made-up experiments; the second one's evaluation repeats, so its last result doesn't count.
     def experiment(start, name, value):
