@@ -12,11 +12,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leakproof.functions.frames import count_if, join_null_safe
-from leakproof.operators.cumulative import quantile_bucket, running_sum
+from leakproof.operators.cumulative import BUCKET, quantile_bucket, running_sum
+from leakproof.workspace import fresh_path, materialize
 
 
 def _fold_array(k: int) -> Column:
@@ -158,62 +160,111 @@ def fold_modes(train: DataFrame, columns: Sequence[str], k: int,
 def fold_vocabulary(train: DataFrame, columns: Sequence[str], modes: DataFrame, k: int,
                     fit_folds: Sequence[int] | None = None) -> DataFrame:
     """Categories seen in each fold's fit rows after mode imputation, with
-    their 0-based position in code-point order."""
+    their 0-based position in code-point order.
+
+    The categories are sorted on all executors; a position is the number of
+    categories in earlier ranges plus the place within the own range.
+    """
     counts = _only(_value_counts(train, columns, "string", k), fit_folds).select(
         "fold", "column_name", F.col("value").alias("category"))
     seen = counts.unionByName(
         modes.select("fold", "column_name", F.col("mode").alias("category"))).distinct()
-    w = Window.partitionBy("fold", "column_name").orderBy("category")
-    return seen.select("fold", "column_name", "category",
-                       (F.row_number().over(w) - 1).cast("int").alias("position"))
+    # Written, so that a recomputed range can't get other borders.
+    ranges = materialize(seen.repartitionByRange("fold", "column_name", "category").select(
+        "*", F.spark_partition_id().alias(BUCKET), F.lit(1).alias("one")))
+    ranked = running_sum(ranges, ["fold", "column_name"], ["category"], ["one"], inclusive=False)
+    return ranked.select("fold", "column_name", "category", F.col("cum_one").cast("int").alias("position"))
 
 
 class FoldPreprocessor:
-    """Fitted statistics of every fold, turned into feature expressions.
+    """Fitted statistics of every fold, and the feature vectors that follow from them.
 
-    Statistics are a few rows per fold and column, collected once; the feature
-    vector of a row is then a plain column expression evaluated in the JVM.
+    Medians, scales and modes are one row per fold and column and become part of the
+    expressions.  The vocabulary grows with the data, so it stays a table: ``encode``
+    joins each category's positions to the rows, once for all folds, and the indicators
+    become sparse vectors.
     """
 
     def __init__(self, numeric: Sequence[str], categorical: Sequence[str],
                  medians: DataFrame, scaling: DataFrame, modes: DataFrame, vocab: DataFrame):
+        """``vocab`` is read several times and should be a stored table."""
         self.numeric = list(numeric)
         self.categorical = list(categorical)
+        self.vocab = vocab
         self.medians = {(r["fold"], r["column_name"]): r["median"] for r in medians.collect()}
         self.scaling = {(r["fold"], r["column_name"]): (r["mean"], r["scale"])
                         for r in scaling.collect()}
         self.modes = {(r["fold"], r["column_name"]): r["mode"] for r in modes.collect()}
-        self.vocab: dict[tuple[int, str], list[str]] = {}
-        for r in vocab.orderBy("fold", "column_name", "position").collect():
-            self.vocab.setdefault((r["fold"], r["column_name"]), []).append(r["category"])
+        keys = ["fold", "column_name"]
+        # Per fold and column: how many categories there are, and where the mode stands.
+        self.sizes = {(r["fold"], r["column_name"]): (r["n"], r["place"]) for r in vocab.join(
+            F.broadcast(modes.select(*keys, "mode")), keys).groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("n"),
+            F.max(F.when(F.col("category") == F.col("mode"), F.col("position"))).alias("place")).collect()}
 
     @classmethod
     def fit(cls, train: DataFrame, numeric: Sequence[str], categorical: Sequence[str],
             k: int, fit_folds: Sequence[int] | None = None) -> "FoldPreprocessor":
+        spark = train.sparkSession
         medians = fold_medians(train, numeric, k, fit_folds)
         scaling = fold_scaling(train, numeric, medians, k, fit_folds)
         modes = fold_modes(train, categorical, k, fit_folds)
-        vocab = fold_vocabulary(train, categorical, modes, k, fit_folds)
-        return cls(numeric, categorical, medians, scaling, modes, vocab)
+        path = fresh_path(spark, "vocabulary")
+        fold_vocabulary(train, categorical, modes, k, fit_folds).write.parquet(path)
+        return cls(numeric, categorical, medians, scaling, modes, spark.read.parquet(path))
 
-    def names(self, fold: int) -> list[str]:
-        out = list(self.numeric)
-        for c in self.categorical:
-            out += [f"{c}={v}" for v in self.vocab.get((fold, c), [])]
-        return out
-
-    def expressions(self, fold: int) -> list[Column]:
-        """One double expression per feature, in :meth:`names` order."""
+    def numbers(self, fold: int) -> list[Column]:
+        """The scaled value of each numeric column, in declared order."""
         out = []
         for c in self.numeric:
             mean, scale = self.scaling[(fold, c)]
             x = F.coalesce(F.col(c).cast("double"), F.lit(self.medians[(fold, c)]))
             out.append((x - F.lit(mean)) / F.lit(scale))
-        for c in self.categorical:
-            v = F.coalesce(F.col(c), F.lit(self.modes[(fold, c)]))
-            out += [F.when(v == F.lit(cat), 1.0).otherwise(0.0) for cat in self.vocab.get((fold, c), [])]
         return out
 
-    def vector(self, fold: int) -> Column:
-        from pyspark.ml.functions import array_to_vector
-        return array_to_vector(F.array(*self.expressions(fold)))
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with ``_places_<column>``: a category's position by fold, null if unknown."""
+        for c in self.categorical:
+            places = self.vocab.where(F.col("column_name") == c).groupBy(F.col("category").alias("_category")).agg(
+                F.map_from_entries(F.collect_list(F.struct("fold", "position"))).alias(f"_places_{c}"))
+            rows = rows.join(places, F.col(c) == F.col("_category"), "left").drop("_category")
+        return rows
+
+    def with_features(self, encoded: DataFrame, fold: int) -> DataFrame:
+        """Rows from ``encode`` with their ``features`` under the fold's statistics.
+
+        The numbers come first, then one indicator per category; a category that the
+        fold's fit rows lack has none.
+        """
+        numbers = [f"_number_{i}" for i in range(len(self.numeric))]
+        places = [f"_place_{i}" for i in range(len(self.categorical))]
+        blocks = [f"_block_{i}" for i in range(len(self.categorical))]
+        sizes = [self.sizes[(fold, c)] for c in self.categorical]
+        rows = encoded.select(
+            "*", *[x.alias(n) for x, n in zip(self.numbers(fold), numbers)],
+            *[F.when(F.col(c).isNull(), F.lit(mode)).otherwise(
+                F.coalesce(F.col(f"_places_{c}")[F.lit(fold)], F.lit(-1))).cast("double").alias(p)
+              for c, p, (_, mode) in zip(self.categorical, places, sizes)])
+        if places:
+            # Fitted on the last position of each column, which is all that the encoder learns.
+            last = encoded.sparkSession.range(1).select(
+                *[F.lit(n - 1.0).alias(p) for p, (n, _) in zip(places, sizes)])
+            rows = OneHotEncoder(inputCols=places, outputCols=blocks, handleInvalid="keep").fit(last).transform(rows)
+        rows = VectorAssembler(inputCols=numbers + blocks, outputCol="_features", handleInvalid="keep").transform(rows)
+        # The width replaces the assembler's list of names, one for each category.
+        width = {"ml_attr": {"num_attrs": len(numbers) + sum(n for n, _ in sizes)}}
+        return rows.select(*[c for c in encoded.columns if not c.startswith("_places_")],
+                           F.col("_features").alias("features", metadata=width))
+
+    def feature_values(self, rows: DataFrame, key: str, fold: int) -> DataFrame:
+        """``key, feature, value`` for every feature of every row, zeros included."""
+        numbers = rows.select(key, F.explode(F.array(*[
+            F.struct(F.lit(c).alias("feature"), x.alias("value"))
+            for c, x in zip(self.numeric, self.numbers(fold))])).alias("z")).select(key, "z.*")
+        cells = rows.select(key, F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.coalesce(F.col(c), F.lit(self.modes[(fold, c)])).alias("own"))
+            for c in self.categorical])).alias("z")).select(key, "z.*")
+        known = self.vocab.where(F.col("fold") == fold).select("column_name", "category")
+        return numbers.unionByName(cells.join(known, "column_name").select(
+            key, F.concat_ws("=", "column_name", "category").alias("feature"),
+            (F.col("own") == F.col("category")).cast("double").alias("value")))

@@ -99,17 +99,8 @@ def preprocess_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long-form feature values of each validation row under its fold's fit."""
     train = training_rows(spark, data_dir)
     prep = preprocessor(train)
-    parts = []
-    for f in range(K):
-        names = prep.names(f)
-        rows = train.where(F.col("fold") == f)
-        parts.append(rows.select(
-            F.col("fold").cast("int").alias("fold"), KEY,
-            F.explode(F.arrays_zip(
-                F.array(*[F.lit(n) for n in names]).alias("feature"),
-                F.array(*prep.expressions(f)).alias("value"),
-            )).alias("z"),
-        ).select("fold", KEY, "z.feature", "z.value"))
+    parts = [prep.feature_values(train.where(F.col("fold") == f), KEY, f).select(
+        F.lit(f).alias("fold"), KEY, "feature", "value") for f in range(K)]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
