@@ -5,9 +5,11 @@ state and has a checksum, so any block can be decoded alone.  For each id three
 predictions are mixed into one distribution: the id that last followed the same
 two ids (order 2), the id that last followed the same one (order 1), and the
 frequencies of all ids in the frame (order 0).  The shares of the first two
-adapt to how often predictions of their confidence have been right.
+adapt, every ``ROUND`` ids, to how often predictions of their confidence have
+been right in the block.
 
 All blocks of a frame are coded in step, one numpy operation for all of them.
+The encoder knows all ids, so it does what it can for a whole round at once.
 A frame is a run of ids with its order-0 table; only integers are used, so that
 decoding repeats the encoder's arithmetic exactly.
 """
@@ -19,21 +21,25 @@ import zlib
 import numpy as np
 
 BLOCK = 2_048
-SLOTS = 1 << 10
+SLOTS = 1 << 9
 SHARE_BITS = 12
 TABLE_BITS = 16
 TOTAL_BITS = SHARE_BITS + TABLE_BITS
-RATE = 5
+ROUND = 32
 TRUST_BIT = 24
 TRUST = 1 << TRUST_BIT
 ID_MASK = TRUST - 1
+MOST_TRUST = 3 * TRUST
 WORD = np.uint64(32)
+UNIT = np.uint64(TOTAL_BITS)
 LOW_WORD = np.uint64(0xFFFFFFFF)
 
 
 def frequencies(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ids and their shares, at least 1 each, of ``2**TABLE_BITS``."""
-    values, counts = np.unique(ids, return_counts=True)
+    counts = np.bincount(ids)
+    values = np.flatnonzero(counts)
+    counts = counts[values]
     room = (1 << TABLE_BITS) - len(values)
     if room < 0:
         raise ValueError("a frame may hold at most 65,536 distinct ids")
@@ -45,94 +51,127 @@ def frequencies(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 class Mixer:
     """Predictions and their shares for all blocks of a frame, advanced in step.
 
-    A table entry holds the id last seen in its context, and from bit
-    ``TRUST_BIT`` on how often it has been right since.
+    Row 0 of a pair of arrays belongs to order 2, row 1 to order 1.  A table entry
+    holds the id last seen in its context, and from bit ``TRUST_BIT`` on how often it
+    has been right since, 3 at most.
     """
 
     def __init__(self, blocks: int):
-        self.first = np.arange(blocks, dtype=np.int32) * SLOTS
-        self.rows = np.arange(blocks, dtype=np.int32) * 16
-        self.seen = np.zeros((2, blocks * SLOTS), np.int32)
-        self.right = np.full((2, blocks * 16), 1 << (SHARE_BITS - 2), np.int32)
-        self.one = np.zeros(blocks, np.int32)
-        self.two = np.zeros(blocks, np.int32)
-
-    def predict(self, n: int) -> tuple[np.ndarray, ...]:
-        """Candidates of order 2 and 1 for the first ``n`` blocks, and their shares."""
-        one = self.one[:n] * 40_503
-        first = self.first[:n]
-        self.at = first + ((one + self.two[:n] * 30_011 >> 4) & SLOTS - 1), first + (one & SLOTS - 1)
-        self.entry = self.seen[0].take(self.at[0]), self.seen[1].take(self.at[1])
-        self.state = (self.rows[:n] + (self.entry[0] >> TRUST_BIT) * 4
-                      + (self.entry[1] >> TRUST_BIT))
-        self.share = self.right[0].take(self.state), self.right[1].take(self.state)
-        second = self.share[0]
-        return (self.entry[0] & ID_MASK, self.entry[1] & ID_MASK, second,
-                ((1 << SHARE_BITS) - second) * self.share[1] >> SHARE_BITS)
-
-    def learn(self, ids: np.ndarray, hit: np.ndarray, guesses: tuple[np.ndarray, ...]) -> None:
-        """Adapt shares, candidates and contexts to the ids that came.
-
-        ``hit`` tells where order 2 was right; the order-1 share is of what
-        order 2 leaves, and learns only there.
-        """
-        for order in (0, 1):
-            entry, share = self.entry[order], self.share[order]
-            right = guesses[order] == ids
-            aim = right * ((1 << SHARE_BITS) - 96) + 32
-            moved = share + (aim - share >> RATE)
-            self.right[order][self.state] = np.where(hit, share, moved) if order else moved
-            grown = np.minimum(entry + TRUST, ids + 3 * TRUST)
-            less = np.where(entry >= TRUST, entry - TRUST, ids)
-            self.seen[order][self.at[order]] = np.where(right, grown, less)
-        n = len(ids)
-        self.two[:n] = self.one[:n]
-        self.one[:n] = ids
-
-
-def lengths(n: int) -> np.ndarray:
-    """The ids in each block of a run of ``n``; only the last may be shorter."""
-    return np.minimum(BLOCK, n - np.arange(0, n, BLOCK))
+        self.first_slot = np.arange(2 * blocks).reshape(2, blocks) * SLOTS
+        self.first_state = np.arange(blocks) * 16
+        self.seen = np.zeros(2 * blocks * SLOTS, np.int32)
+        # Per block and pair of trusts: how often neither, order 2 or only order 1 was right.
+        self.outcomes = np.zeros((blocks * 16, 3), np.int32)
+        self.set_shares()
+
+    def set_shares(self) -> None:
+        """Each share lies above 0, and so does what they leave to order 0."""
+        neither, two, one = self.outcomes.T
+        most = (1 << SHARE_BITS) - 64
+        self.two = (two + 1) * most // (neither + two + one + 4) + 32
+        own = (one + 1) * most // (neither + one + 4) + 32
+        self.one = 1 + (((1 << SHARE_BITS) - 2 - self.two) * own >> SHARE_BITS)
+
+    def slots(self, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+        """The table places of the contexts that end in ``one``, after ``two``."""
+        mixed = one * 40_503
+        at = np.stack([mixed + two * 30_011 >> 4, mixed], axis=-2)
+        at &= SLOTS - 1
+        at += self.first_slot
+        return at
+
+    def states(self, entries: np.ndarray) -> np.ndarray:
+        trust = entries >> TRUST_BIT
+        return trust[..., 0, :] * 4 + trust[..., 1, :] + self.first_state
+
+    def learn(self, at: np.ndarray, entries: np.ndarray, right: np.ndarray, ids: np.ndarray) -> None:
+        """Trust right entries more and others less; what had no trust gives way."""
+        new = np.minimum(entries + np.where(right, STEP_UP, STEP_DOWN), entries | MOST_TRUST)
+        np.copyto(new, ids, where=new < 0)
+        self.seen[at] = new
+
+    def adapt(self, states: np.ndarray, right: np.ndarray) -> None:
+        """Set the shares anew after a round."""
+        outcome = np.where(right[:, 0], 1, right[:, 1] * 2)
+        self.outcomes += np.bincount((states * 3 + outcome).ravel(), minlength=self.outcomes.size).reshape(-1, 3)
+        self.set_shares()
+
+
+STEP_UP, STEP_DOWN = np.int32(TRUST), np.int32(-TRUST)
+
+
+def interval(two: np.ndarray, one: np.ndarray, share_two: np.ndarray, share_one: np.ndarray,
+             start: np.ndarray, share: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where an id lies in the mixed distribution, and how wide.
+
+    ``two`` and ``one`` tell which orders were right; ``start`` and ``share`` are
+    the id's place in order 0.
+    """
+    both = share_two + share_one
+    rest = (1 << SHARE_BITS) - both
+    base = np.where(two, 0, np.where(one, share_two << TABLE_BITS, (both << TABLE_BITS) + start * rest))
+    width = np.where(two, share_two << TABLE_BITS, np.where(one, share_one << TABLE_BITS, share * rest))
+    return base.astype(np.uint64), width.astype(np.uint64)
+
+
+def carry(words: np.ndarray, used: np.ndarray, blocks: np.ndarray) -> None:
+    """Add 1 to the words written so far, for the given blocks."""
+    at = used[blocks] - 1
+    while len(blocks):
+        words[at, blocks] += np.uint32(1)
+        more = words[at, blocks] == 0
+        blocks, at = blocks[more], at[more] - 1
 
 
 def encode(ids: np.ndarray) -> dict[str, bytes]:
     """Code a non-empty run of ids as one frame."""
-    ids = ids.astype(np.int64)
+    ids = ids.astype(np.int32)
     values, shares = frequencies(ids)
     share = np.zeros(values[-1] + 1, np.int32)
     start = np.zeros(values[-1] + 1, np.int32)
     share[values], start[values] = shares, np.cumsum(shares) - shares
-    size = lengths(len(ids))
-    blocks = len(size)
-    grid = np.zeros(blocks * BLOCK, np.int32)
-    grid[:len(ids)] = ids
-    grid = np.ascontiguousarray(grid.reshape(blocks, BLOCK).T)
+    steps, blocks = min(BLOCK, len(ids)), -(-len(ids) // BLOCK)
+    # The last block is filled up with its last id; two zeros come before each block.
+    grid = np.zeros((steps + 2, blocks), np.int32)
+    whole = len(ids) // steps
+    grid[2:, :whole] = ids[:whole * steps].reshape(whole, steps).T
+    if whole < blocks:
+        grid[2:, whole] = ids[-1]
+        grid[2:2 + len(ids) - whole * steps, whole] = ids[whole * steps:]
 
     mixer = Mixer(blocks)
     low = np.zeros(blocks, np.uint64)
     span = np.full(blocks, 2**64 - 1, np.uint64)
-    words = np.empty((BLOCK + 4, blocks), np.uint32)
+    words = np.empty((steps + 4, blocks), np.uint32)
     used = np.zeros(blocks, np.int64)
-    for step in range(size[0]):
-        n = blocks if step < size[-1] else blocks - 1
-        now = grid[step, :n]
-        two, one, second, first = mixer.predict(n)
-        hit2 = two == now
-        hit1 = (one == now) & ~hit2
-        rest = (1 << SHARE_BITS) - second - first
-        base = np.where(hit2, 0, np.where(hit1, second << TABLE_BITS,
-                                          ((second + first) << TABLE_BITS) + start[now] * rest))
-        width = np.where(hit2, second << TABLE_BITS,
-                         np.where(hit1, first << TABLE_BITS, share[now] * rest))
-        unit = span[:n] >> np.uint64(TOTAL_BITS)
-        low[:n] += unit * base.astype(np.uint64)
-        span[:n] = unit * width.astype(np.uint64)
-        full = np.flatnonzero(span[:n] <= LOW_WORD)
-        if len(full):
-            words[used[full], full] = low[full] >> WORD
-            used[full] += 1
-            low[full], span[full] = shift(low[full], span[full])
-        mixer.learn(now, hit2, (two, one))
+    for begin in range(0, steps, ROUND):
+        now = grid[begin + 2:begin + 2 + ROUND]
+        at = mixer.slots(grid[begin + 1:begin + 1 + len(now)].astype(np.int64), grid[begin:begin + len(now)])
+        entries = np.empty(at.shape, np.int32)
+        right = np.empty(at.shape, bool)
+        for k, own in enumerate(now):
+            entries[k] = entry = mixer.seen.take(at[k])
+            right[k] = hit = (entry & ID_MASK) == own
+            mixer.learn(at[k], entry, hit, own)
+        states = mixer.states(entries)
+        base, width = interval(right[:, 0], right[:, 1], mixer.two.take(states), mixer.one.take(states),
+                               start.take(now), share.take(now))
+        mixer.adapt(states, right)
+        for own_base, own_width in zip(base, width):
+            unit = span >> UNIT
+            moved = unit * own_base
+            low += moved
+            span = unit * own_width
+            over = np.flatnonzero(low < moved)
+            if len(over):
+                carry(words, used, over)
+            full = np.flatnonzero(span <= LOW_WORD)
+            if len(full):
+                settled = low[full]
+                words[used[full], full] = settled >> WORD
+                used[full] += 1
+                low[full] = settled << WORD
+                span[full] <<= WORD
     for _ in range(2):
         words[used, np.arange(blocks)] = low >> WORD
         used += 1
@@ -144,57 +183,54 @@ def encode(ids: np.ndarray) -> dict[str, bytes]:
             "sums": np.array(sums, "<u4").tobytes(), "coded": coded}
 
 
-def shift(low: np.ndarray, span: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Drop the settled upper word; a span across its border is cut there first."""
-    across = (low >> WORD) != ((low + (span - np.uint64(1))) >> WORD)
-    span = np.where(across, (~low & LOW_WORD) + np.uint64(1), span)
-    return low << WORD, span << WORD
-
-
 def decode(frame: dict[str, bytes], n_ids: int) -> np.ndarray:
     """The ids of a frame; raises if a block's checksum differs."""
     table = np.frombuffer(zlib.decompress(frame["table"]), "<u2").astype(np.int64)
     values, shares = np.cumsum(table[:len(table) // 2]), table[len(table) // 2:] + 1
     start = np.cumsum(shares) - shares
-    symbol = np.repeat(np.arange(len(values), dtype=np.int32), shares)
-    values, shares, start = (x.astype(np.int32) for x in (values, shares, start))
-    size = lengths(n_ids)
-    blocks = len(size)
+    symbol = np.repeat(np.arange(len(values)), shares)
+    values = values.astype(np.int32)
+    steps, blocks = min(BLOCK, n_ids), -(-n_ids // BLOCK)
     used = np.frombuffer(frame["sizes"], "<u2").astype(np.int64)
     words = np.concatenate([np.frombuffer(frame["coded"], "<u4"), np.zeros(2, np.uint32)]).astype(np.uint64)
-    at = np.cumsum(used) - used
+    next_word = np.cumsum(used) - used
 
     mixer = Mixer(blocks)
-    code = (words[at] << WORD) | words[at + 1]
-    at = at + 2
-    low = np.zeros(blocks, np.uint64)
+    # How far the coded number lies above the low end of its interval.
+    code = (words[next_word] << WORD) | words[next_word + 1]
+    next_word += 2
     span = np.full(blocks, 2**64 - 1, np.uint64)
-    grid = np.zeros((BLOCK, blocks), np.int32)
-    for step in range(size[0]):
-        n = blocks if step < size[-1] else blocks - 1
-        two, one, second, first = mixer.predict(n)
-        unit = span[:n] >> np.uint64(TOTAL_BITS)
-        place = ((code[:n] - low[:n]) // unit).astype(np.int32)
-        upper = place >> TABLE_BITS
-        hit2 = upper < second
-        hit1 = (upper < second + first) & ~hit2
-        rest = (1 << SHARE_BITS) - second - first
-        border = (second + first) << TABLE_BITS
-        own = symbol[np.clip((place - border) // rest, 0, (1 << TABLE_BITS) - 1)]
-        now = np.where(hit2, two, np.where(hit1, one, values[own]))
-        base = np.where(hit2, 0, np.where(hit1, second << TABLE_BITS, border + start[own] * rest))
-        width = np.where(hit2, second << TABLE_BITS,
-                         np.where(hit1, first << TABLE_BITS, shares[own] * rest))
-        low[:n] += unit * base.astype(np.uint64)
-        span[:n] = unit * width.astype(np.uint64)
-        full = np.flatnonzero(span[:n] <= LOW_WORD)
-        if len(full):
-            code[full] = (code[full] << WORD) | words[np.minimum(at[full], len(words) - 1)]
-            at[full] += 1
-            low[full], span[full] = shift(low[full], span[full])
-        grid[step, :n] = now
-        mixer.learn(now, hit2, (two, one))
-    ids = np.ascontiguousarray(grid.T).reshape(-1)[:n_ids].astype("<u4")
+    grid = np.zeros((steps + 2, blocks), np.int32)
+    for begin in range(0, steps, ROUND):
+        length = min(ROUND, steps - begin)
+        states = np.empty((length, blocks), np.int64)
+        right = np.empty((length, 2, blocks), bool)
+        for k in range(length):
+            step = begin + k
+            at = mixer.slots(grid[step + 1].astype(np.int64), grid[step])
+            entry = mixer.seen.take(at)
+            guess = entry & ID_MASK
+            states[k] = state = mixer.states(entry)
+            share_two, share_one = mixer.two.take(state), mixer.one.take(state)
+            unit = span >> UNIT
+            place = (code // unit).astype(np.int64)
+            upper, both = place >> TABLE_BITS, share_two + share_one
+            two, one = upper < share_two, upper < both
+            own = symbol.take((place - (both << TABLE_BITS)) // ((1 << SHARE_BITS) - both), mode="clip")
+            now = np.where(two, guess[0], np.where(one, guess[1], values.take(own)))
+            base, width = interval(two, one, share_two, share_one, start.take(own), shares.take(own))
+            code -= unit * base
+            span = unit * width
+            full = np.flatnonzero(span <= LOW_WORD)
+            if len(full):
+                code[full] = (code[full] << WORD) | words.take(next_word[full], mode="clip")
+                next_word[full] += 1
+                span[full] <<= WORD
+            grid[step + 2] = now
+            right[k] = hit = guess == now
+            mixer.learn(at, entry, hit, now)
+        mixer.adapt(states, right)
+    ids = np.ascontiguousarray(grid[2:].T).reshape(-1)[:n_ids].astype("<u4")
     sums = np.frombuffer(frame["sums"], "<u4")
     for k in range(blocks):
         if zlib.crc32(ids[k * BLOCK:(k + 1) * BLOCK].tobytes()) != sums[k]:

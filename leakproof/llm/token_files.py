@@ -20,7 +20,7 @@ from leakproof.llm.bpe import read_definition
 from leakproof.llm.range_coder import decode, encode
 from leakproof.llm.token_ids import worker_encoder
 
-FRAME_IDS = 4 << 20
+FRAME_IDS = 8 << 20
 ROWS_AT_ONCE = 500
 PARTS = ("table", "sizes", "sums", "coded")
 FRAME_SCHEMA = ("file int, frame int, n_ids long, doc_ids array<long>, lengths array<long>, "
