@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from leakproof.functions.frames import join_large
 from leakproof.operators import metrics as M
 from leakproof.plans import sessions as P
 from leakproof.spec import SESSION_SPEC, TableSpec
@@ -38,7 +39,7 @@ def near_twins(sessions: DataFrame, spec: TableSpec) -> DataFrame:
 def near_twin_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near twins of the frozen test sessions, which the exact group check can't see."""
     sides = P.attach_membership(spark, data_dir)
-    return near_twins(P.load_sessions(spark, data_dir).join(sides, SESSION_SPEC.key), SESSION_SPEC)
+    return near_twins(join_large(P.load_sessions(spark, data_dir), sides, SESSION_SPEC.key), SESSION_SPEC)
 
 
 def column_drift(sessions: DataFrame, spec: TableSpec) -> DataFrame:
@@ -72,4 +73,4 @@ def column_drift(sessions: DataFrame, spec: TableSpec) -> DataFrame:
 def new_session_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far sessions unknown to the frozen split differ from its training sessions."""
     sides = P.attach_membership(spark, data_dir)
-    return column_drift(P.load_sessions(spark, data_dir).join(sides, SESSION_SPEC.key), SESSION_SPEC)
+    return column_drift(join_large(P.load_sessions(spark, data_dir), sides, SESSION_SPEC.key), SESSION_SPEC)

@@ -119,3 +119,12 @@ def test_fitted_statistics_ignore_the_held_out_fold(spark, sf001):
              for r in FE.fold_medians(changed, SPEC.numeric, SPEC.folds).collect()}
     assert all(after[(0, c)] == base[(0, c)] for c in SPEC.numeric)
     assert any(after[(f, c)] != base[(f, c)] for f in range(1, SPEC.folds) for c in SPEC.numeric)
+
+
+@pytest.mark.parametrize("job", [
+    sessions.approx_group_count, sessions.holdout_leakage, sessions.stratified_group_holdout])
+def test_no_session_table_is_sent_whole_to_every_task(spark, sf001, job):
+    plan = job(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
+    joins = [line for line in plan.splitlines() if "BroadcastHashJoin" in line]
+    assert "SortMergeJoin" in plan
+    assert not [line for line in joins if SPEC.key in line or "group_id" in line]
