@@ -106,6 +106,28 @@ def test_quality_keeps_trusted_texts(spark, sf001):
     assert passed.where("quality = 0 and kept").count() <= 0.1 * passed.where("quality = 0").count()
 
 
+def test_quality_cut_weighs_every_labelled_text(spark):
+    rng = np.random.default_rng(5)
+    bad, good = rng.normal(0, 1, 9_000).round(3), rng.normal(2, 1, 12_000).round(3)
+    scored = spark.createDataFrame([(0, float(x)) for x in bad] + [(1, float(x)) for x in good], "label int, _llr double")
+    values = np.unique(np.concatenate([bad, good]))
+    cuts = (values[1:] + values[:-1]) / 2
+    gain = [(bad < c).sum() / len(bad) - 3 * (good < c).sum() / len(good) for c in cuts]
+    assert quality.cut(scored) == cuts[int(np.argmax(gain))]
+    assert quality.cut(scored.where("label = 1")) == float("-inf")
+
+
+def test_quality_cut_reads_every_labelled_document(spark, monkeypatch):
+    # Made-up texts; more trusted ones than a bounded sample would hold.
+    words = " ".join(f"word{k}" for k in range(25))
+    docs = spark.range(6_000).select(F.col("id").alias("doc_id"), F.concat(F.lit(words + " "), "id").alias("text"))
+    labels = docs.select("doc_id", F.when(F.col("doc_id") % 6 == 0, 0).otherwise(1).alias("quality"))
+    seen = []
+    monkeypatch.setattr(quality, "cut", lambda scored: seen.append(scored.count()) or 0.0)
+    quality.learn_quality(docs.unionAll(docs.limit(0)), labels.unionAll(labels.where("doc_id < 9")))
+    assert seen == [6_000]
+
+
 def test_quality_counts_every_trusted_text(spark, sf001):
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     few, all_ = (quality.learn_quality(docs, labels, per_class=n) for n in (20, 5_000))
