@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leakproof.functions.frames import join_large
@@ -12,6 +12,11 @@ from leakproof.spec import SESSION_SPEC, TableSpec
 from leakproof.workspace import materialize
 
 
+def profile_digest(columns: list[str]) -> Column:
+    """16 bytes that tell the raw values of ``columns`` apart: a quarter of a SHA-256's text."""
+    return F.substring(F.unhex(F.sha2(F.to_json(F.array(*columns)), 256)), 1, 16)
+
+
 def near_twins(sessions: DataFrame, spec: TableSpec) -> DataFrame:
     """Test rows with train rows that differ from them in exactly one feature.
 
@@ -19,7 +24,7 @@ def near_twins(sessions: DataFrame, spec: TableSpec) -> DataFrame:
     other features; rows that share it differ in that feature at most.  They are
     counted per value first, so a profile that very many rows share stays small.
     """
-    others = lambda c: F.sha2(F.to_json(F.array(*(F.col(o) for o in spec.features if o != c))), 256)
+    others = lambda c: profile_digest([o for o in spec.features if o != c])
     cells = F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"), others(c).alias("others"))
                       for c in spec.features))
     rows = sessions.where(F.col("split").isin("train", "test")).select(

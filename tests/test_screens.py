@@ -180,3 +180,9 @@ def test_scorecard_counts(spark, sf001, odd):
     for folder in (sf001, odd):
         got = {tuple(r)[:9] for r in runs.worker_scorecard(spark, folder).collect()}
         assert got == set(duck(folder).execute(SCORECARD_SQL).fetchall()) and got
+
+
+def test_profile_digests_are_short_and_tell_nulls_apart(spark):
+    rows = spark.createDataFrame([("a", None), ("a", ""), ("a", "null"), ("A", ""), ("a", "")], "x string, y string")
+    found = [bytes(r["d"]) for r in rows.select(screens.profile_digest(["x", "y"]).alias("d")).collect()]
+    assert {len(d) for d in found} == {16} and len(set(found)) == 4 and found[1] == found[4]
