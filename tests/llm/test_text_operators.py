@@ -78,6 +78,14 @@ def test_shared_lines_stay_in_one_document(docs, slice_bytes):
     assert out.agg(F.sum("n_dropped")).first()[0] == len(before) - 1
 
 
+def test_few_documents_are_sketched_together(spark):
+    """A task holds the sketches of a bounded number of documents, however long its batches are."""
+    docs = spark.range(2500, numPartitions=1).select(
+        F.col("id").alias("doc_id"), F.concat_ws(" ", *(F.col("id") + k for k in range(9))).alias("text"))
+    held = near_copies.sketch_documents(docs, 3).where("part = -1").select(F.length("a") / 8).collect()
+    assert sum(r[0] for r in held) == 2500 and max(r[0] for r in held) <= near_copies.ROWS_AT_ONCE
+
+
 def test_minimal_perfect_hash_is_minimal_and_rejects_strangers():
     import pandas as pd
     rng = np.random.default_rng(0)
