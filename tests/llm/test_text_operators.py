@@ -86,6 +86,14 @@ def test_few_documents_are_sketched_together(spark):
     assert sum(r[0] for r in held) == 2500 and max(r[0] for r in held) <= near_copies.ROWS_AT_ONCE
 
 
+def test_sketches_do_not_grow_with_the_number_of_parts():
+    values = np.random.default_rng(1).integers(0, 2**63, (200, 20)).astype(np.uint64)
+    found = dict(enumerate(values))
+    size = lambda parts: sum(len(x) for row in near_copies.deal_segments(found, parts) for x in row[1:])
+    # At most a key and a count with every value.
+    assert size(5000) <= values.size * (5 + 4 + 8)
+
+
 def test_minimal_perfect_hash_is_minimal_and_rejects_strangers():
     import pandas as pd
     rng = np.random.default_rng(0)
