@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from leakproof.functions import text
 from leakproof.operators import eventlog, evaluation, features, metrics, runlog, sessions
 from leakproof.plans import sessions as jobs
 from leakproof.sources.contract_csv import read_contract_csv
@@ -90,3 +91,15 @@ def test_class_balance_verdict(spark):
         "value string, n_rows long, valid boolean")
     assert tuple(jobs.class_balance_verdict(balance).first()) == (False, 2, 3)
     assert tuple(jobs.class_balance_verdict(balance.where("valid")).first()) == (True, 0, 0)
+
+
+def test_plain_cells_are_typed_like_all_others(spark):
+    """Cells that one look tells read the same with a blank before them, which takes the full rule."""
+    cells = ["7", "007", "0", "9" * 18, "9" * 19, "9" * 400, "3.25", "12.", ".5", "1e3", "-4", "+4", "1.5.2", "٣", "x", "7\n", "a b", ""]
+    rows = spark.createDataFrame([(k, x, f" {x}") for k, x in enumerate(cells)], "k int, own string, spaced string")
+    for whole in (True, False):
+        own, spaced = sessions.numeric_cell("own", whole), sessions.numeric_cell("spaced", whole)
+        for r in rows.select("own", F.array(own[0], spaced[0]).alias("values"), F.array(own[1], spaced[1]).alias("failed")).collect():
+            assert r["values"][0] == r["values"][1] and r["failed"][0] == r["failed"][1], r
+    for r in rows.select("own", text.blank_to_null("own").alias("a"), text.blank_to_null("spaced").alias("b")).collect():
+        assert r["a"] == r["b"] == (r["own"].strip() or None)

@@ -71,3 +71,14 @@ def test_a_column_with_many_categories_can_be_fitted(spark):
     scores = MD.classifier_scores(rows, prep, "id", K, lambda fit: MD.logistic_model(fit, max_iter=5))
     means = {r["label"]: r["s"] for r in scores.groupBy("label").agg(F.avg("score").alias("s")).collect()}
     assert scores.count() == 60_000 and means[True] > means[False] + 0.2
+
+
+def test_one_pass_gives_each_row_the_values_of_its_own_fold(spark):
+    rows = folded_rows()
+    train = frame(spark, rows)
+    prep = FE.FoldPreprocessor.fit(train, ["size"], ["kind"], K)
+    values = prep.feature_values(train, "id", F.col("fold"))
+    got = {(r["fold"], r["id"], r["feature"]): r["value"] for r in values.collect()}
+    want = {(f, r["id"], r["feature"]): r["value"] for f in range(K)
+            for r in prep.feature_values(train.where(F.col("fold") == f), "id", f).collect()}
+    assert got == want and len({k[1] for k in got}) == len(rows)
