@@ -82,3 +82,18 @@ def test_one_pass_gives_each_row_the_values_of_its_own_fold(spark):
     want = {(f, r["id"], r["feature"]): r["value"] for f in range(K)
             for r in prep.feature_values(train.where(F.col("fold") == f), "id", f).collect()}
     assert got == want and len({k[1] for k in got}) == len(rows)
+
+
+def test_scaling_reads_the_rows_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(x):
+        read.add(1)
+        return float(x)
+
+    train = spark.range(40).select((F.col("id") % 2).cast("int").alias("fold"), counted("id").alias("x"))
+    medians = FE.fold_medians(train, ["x"], 2)
+    before = read.value
+    assert len(FE.fold_scaling(train, ["x"], medians, 2).collect()) == 2
+    assert read.value - before == 40
